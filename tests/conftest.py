@@ -33,6 +33,7 @@ def spark():
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -50,3 +51,38 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture()
+def table_dir(spark, tmp_path):
+    """Write literal rows as a complete set of tables and return the folder.
+
+    Tables not given are written empty, so any query can run on the result.
+    """
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from tillroll.sources.tables import SCHEMAS, table_path
+
+    arrow_types = {
+        "bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "date": pa.date32(),
+        "timestamp_ntz": pa.timestamp("us"), "decimal(18,2)": pa.decimal128(18, 2),
+    }
+
+    def write(**tables):
+        folder = tmp_path / "tables"
+        folder.mkdir(exist_ok=True)
+        for name, schema in SCHEMAS.items():
+            rows = tables.get(name, [])
+            arrow_schema = pa.schema(
+                [(f.name, arrow_types[f.dataType.simpleString()]) for f in schema.fields]
+            )
+            columns = list(zip(*rows)) if rows else [[] for _ in schema.fields]
+            table = pa.table(
+                [pa.array(list(c), type=arrow_schema.field(i).type) for i, c in enumerate(columns)],
+                schema=arrow_schema,
+            )
+            pq.write_table(table, table_path(str(folder), name))
+        return str(folder)
+
+    return write

@@ -17,7 +17,7 @@ from tillroll.operators.sales import member_history, member_sales, qualifying_sa
 from tillroll.plans.city_reports import build_city_reports
 from tillroll.plans.facts import build_city_sales_fact, build_product_sales_fact
 from tillroll.plans.lifecycle import build_shopper_months, build_social_first_payment
-from tillroll.plans.member_reports import attach_shopper_months, member_lines_with_period
+from tillroll.plans.member_reports import attach_shopper_months, build_member_lines
 from tillroll.plans.product_reports import build_product_reports
 from tillroll.settings import STANDARD, ReportSettings
 from tillroll.sources.tables import SalesTables
@@ -79,7 +79,7 @@ def social_payment_gaps(spark, data_dir, settings: ReportSettings = STANDARD) ->
 def first_vs_repeat_order_sales(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
     """Full fiscal year member sales split into first, repeat and unranked orders."""
     t = SalesTables(spark, data_dir)
-    lines = member_lines_with_period(t, settings).where(F.col("sale_year").isin(*settings.fiscal_years))
+    lines = build_member_lines(t, settings).where(F.col("sale_year").isin(*settings.fiscal_years))
     ranks = marketplace_order_sequence(member_history(t.order_lines, settings)).select(
         F.col("order_id").alias("_r_order"), "order_rank"
     )
@@ -105,7 +105,7 @@ def exception_label_audit(spark, data_dir, settings: ReportSettings = STANDARD)
     when no line has it.
     """
     t = SalesTables(spark, data_dir)
-    lines = member_lines_with_period(t, settings)
+    lines = build_member_lines(t, settings)
     lines = attach_product(lines, t.products, ["retail_price"])
     months = build_shopper_months(t, settings).select(
         "shopper_id", "sale_year", "sale_month", "life_stage_fy", "life_stage_ytd"

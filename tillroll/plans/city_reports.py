@@ -17,7 +17,9 @@ def _fact(spark: SparkSession, data_dir: str, settings: ReportSettings) -> DataF
     return build_city_sales_fact(SalesTables(spark, data_dir), settings)
 
 
-MAPPED = F.col("city_type") != F.lit(OTHER_TYPE)
+def _mapped():
+    """Rows whose city has a marketing type of its own."""
+    return F.col("city_type") != F.lit(OTHER_TYPE)
 
 
 def sales_fy_by_city_type(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
@@ -34,7 +36,7 @@ def sales_fy_by_city(spark, data_dir, settings: ReportSettings = STANDARD) -> Da
     """Full fiscal year sales per mapped delivery city, with its city type."""
     return sales_by(
         _fact(spark, data_dir, settings), "period_fy", settings.fy_periods,
-        ["city_type", "delivery_city"], where=MAPPED,
+        ["city_type", "delivery_city"], where=_mapped(),
     )
 
 
@@ -42,7 +44,7 @@ def sales_ytd_by_city(spark, data_dir, settings: ReportSettings = STANDARD) -> D
     """Year-to-date sales per mapped delivery city, with its city type."""
     return sales_by(
         _fact(spark, data_dir, settings), "period_ytd", settings.ytd_periods,
-        ["city_type", "delivery_city"], where=MAPPED,
+        ["city_type", "delivery_city"], where=_mapped(),
     )
 
 
@@ -51,8 +53,8 @@ def city_report_specs(settings: ReportSettings) -> list[ReportSpec]:
     return [
         ReportSpec("fy_by_city_type", "period_fy", fy, ("city_type",)),
         ReportSpec("ytd_by_city_type", "period_ytd", ytd, ("city_type",)),
-        ReportSpec("fy_by_city", "period_fy", fy, ("city_type", "delivery_city"), MAPPED),
-        ReportSpec("ytd_by_city", "period_ytd", ytd, ("city_type", "delivery_city"), MAPPED),
+        ReportSpec("fy_by_city", "period_fy", fy, ("city_type", "delivery_city"), _mapped()),
+        ReportSpec("ytd_by_city", "period_ytd", ytd, ("city_type", "delivery_city"), _mapped()),
     ]
 
 

@@ -20,7 +20,7 @@ from tillroll.settings import STANDARD, ReportSettings
 from tillroll.sources.tables import SalesTables
 
 
-def member_lines_with_period(t: SalesTables, settings: ReportSettings) -> DataFrame:
+def build_member_lines(t: SalesTables, settings: ReportSettings) -> DataFrame:
     """Qualified member lines with sale day, fiscal year and month."""
     lines = member_sales(t.order_lines, settings).withColumn("sale_date", F.to_date("paid_at"))
     return attach_fiscal_period(lines, t.fiscal_calendar, "sale_date", "sale_year", "sale_month")
@@ -50,7 +50,7 @@ def attach_shopper_months(lines: DataFrame, months: DataFrame) -> DataFrame:
 def member_sales_by_life_stage_fy(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
     """Full fiscal year member sales and shoppers by yearly life stage."""
     t = SalesTables(spark, data_dir)
-    lines = _full_years(member_lines_with_period(t, settings), settings)
+    lines = _full_years(build_member_lines(t, settings), settings)
     staged = attach_shopper_months(lines, build_shopper_months(t, settings).select(
         "shopper_id", "sale_year", "sale_month", "life_stage_fy"))
     out = staged.groupBy("period_fy", "life_stage_fy").agg(
@@ -62,7 +62,7 @@ def member_sales_by_life_stage_fy(spark, data_dir, settings: ReportSettings = ST
 def member_sales_by_life_stage_ytd(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
     """Year-to-date member sales and shoppers by monthly life stage."""
     t = SalesTables(spark, data_dir)
-    lines = member_lines_with_period(t, settings).where(
+    lines = build_member_lines(t, settings).where(
         in_windows("sale_date", settings.ytd_windows) & F.col("sale_year").isNotNull()
     ).withColumn("period_ytd", F.concat(F.col("sale_year").cast("string"), F.lit("_ytd")))
     staged = attach_shopper_months(lines, build_shopper_months(t, settings).select(
@@ -76,7 +76,7 @@ def member_sales_by_life_stage_ytd(spark, data_dir, settings: ReportSettings = S
 def member_sales_by_price_tier(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
     """Full fiscal year member sales by audience and retail price tier."""
     t = SalesTables(spark, data_dir)
-    lines = _full_years(member_lines_with_period(t, settings), settings)
+    lines = _full_years(build_member_lines(t, settings), settings)
     priced = with_price_tier(flag_adult(attach_product(lines, t.products, ["retail_price"]), t.sku_lists), settings)
     out = priced.groupBy("period_fy", "adult_flag", "price_tier").agg(
         F.sum("list_amount").alias("total_sales")
@@ -88,7 +88,7 @@ def member_sales_by_city_tier(spark, data_dir, settings: ReportSettings = STANDA
     """Full fiscal year member sales by delivery city tier (orders with two
     cities count twice)."""
     t = SalesTables(spark, data_dir)
-    lines = _full_years(member_lines_with_period(t, settings), settings)
+    lines = _full_years(build_member_lines(t, settings), settings)
     placed = attach_delivery_city(lines, delivery_cities(t.order_headers, settings))
     tiered = attach_city_segment(placed, t.cities, settings, with_type=False)
     out = tiered.groupBy("period_fy", "city_tier").agg(F.sum("list_amount").alias("total_sales"))
@@ -98,7 +98,7 @@ def member_sales_by_city_tier(spark, data_dir, settings: ReportSettings = STANDA
 def member_sales_by_gender(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
     """Full fiscal year member sales and members by gender label."""
     t = SalesTables(spark, data_dir)
-    lines = _full_years(member_lines_with_period(t, settings), settings)
+    lines = _full_years(build_member_lines(t, settings), settings)
     mem = t.members.select(F.col("member_id").alias("_mem_id"), "gender_code")
     joined = lines.join(mem, lines["member_id"] == mem["_mem_id"], "left")
     out = joined.groupBy("period_fy", gender_label("gender_code").alias("gender")).agg(
@@ -110,7 +110,7 @@ def member_sales_by_gender(spark, data_dir, settings: ReportSettings = STANDARD)
 def watchlist_sales_share(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
     """Full fiscal year member sales of known resellers against other shoppers."""
     t = SalesTables(spark, data_dir)
-    lines = _full_years(member_lines_with_period(t, settings), settings)
+    lines = _full_years(build_member_lines(t, settings), settings)
     listed = watchlisted_shoppers(t.order_lines, t.watchlist_orders).select(
         F.col("shopper_id").alias("_listed")
     )
@@ -128,7 +128,7 @@ def novelty_sales_ytd(spark, data_dir, settings: ReportSettings = STANDARD) -> D
     """Member sales of the latest YTD window from newly launched products against the rest."""
     t = SalesTables(spark, data_dir)
     window = settings.ytd_windows[-1]
-    lines = member_lines_with_period(t, settings).where(
+    lines = build_member_lines(t, settings).where(
         in_window(F.col("sale_date"), window) & F.col("sale_year").isNotNull()
     )
     prod = attach_product(lines, t.products, ["marketplace_launch"])
@@ -141,7 +141,7 @@ def novelty_sales_ytd(spark, data_dir, settings: ReportSettings = STANDARD) -> D
 def kid_household_sales(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
     """Full fiscal year member sales of members with a child against those without."""
     t = SalesTables(spark, data_dir)
-    lines = _full_years(member_lines_with_period(t, settings), settings)
+    lines = _full_years(build_member_lines(t, settings), settings)
     kids = members_with_kids(t.member_relatives, t.members, settings).select(
         F.col("member_id").alias("_kid")
     )

@@ -169,3 +169,18 @@ def sales_fy_by_store_channel(spark, data_dir, settings: ReportSettings = STANDA
         .agg(F.sum("list_amount").alias("total_sales"), F.countDistinct("order_id").alias("orders"))
     )
     return sorted_by(out, ["period_fy", "channel"])
+
+
+def sku_price_tiers(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
+    """Each product's adult-audience flag and retail price tier."""
+    from tillroll.operators.products import sku_price_tiers as tiers
+
+    t = SalesTables(spark, data_dir)
+    return tiers(t.products, t.sku_lists, settings)
+
+
+def sku_novelty(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
+    """Whether each product is new in the 2024 YTD window, per selling place."""
+    from tillroll.operators.products import sku_novelty as novelty
+
+    return novelty(SalesTables(spark, data_dir).products, settings)

@@ -73,3 +73,25 @@ WHERE l.is_delivered = 'Y' AND l.is_gift_by_value = 'N' AND l.paid_price >= 59
   AND c.fiscal_year IN (2022, 2023)
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+SKU_PRICE_TIERS = """
+SELECT p.sku_id, p.retail_price, CASE WHEN a.sku_id IS NOT NULL THEN 'y' ELSE 'n' END AS adult_flag,
+       CASE WHEN a.sku_id IS NOT NULL THEN
+              (CASE WHEN p.retail_price < 499 THEN 'lpp' WHEN p.retail_price < 1600 THEN 'mpp'
+                    WHEN p.retail_price >= 1600 THEN 'hpp' ELSE 'exception' END)
+            ELSE (CASE WHEN p.retail_price < 399 THEN 'lpp' WHEN p.retail_price < 1000 THEN 'mpp'
+                       WHEN p.retail_price >= 1000 THEN 'hpp' ELSE 'exception' END) END AS price_tier
+FROM products p
+LEFT JOIN (SELECT sku_id FROM sku_lists WHERE list_name = 'adult') a ON a.sku_id = CAST(p.sku_id AS VARCHAR)
+"""
+
+SKU_NOVELTY = """
+SELECT sku_id,
+  CASE WHEN marketplace_launch >= DATE '2023-12-25' AND marketplace_launch < DATE '2024-02-21' THEN 'y' ELSE 'n' END
+    AS novelty_marketplace,
+  CASE WHEN brand_store_launch >= DATE '2023-12-25' AND brand_store_launch < DATE '2024-02-21' THEN 'y' ELSE 'n' END
+    AS novelty_brand_store,
+  CASE WHEN family_store_launch >= DATE '2023-12-25' AND family_store_launch < DATE '2024-02-21' THEN 'y' ELSE 'n' END
+    AS novelty_family_store
+FROM products
+"""
