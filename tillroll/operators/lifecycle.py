@@ -109,6 +109,27 @@ def marketplace_order_sequence(history: DataFrame) -> DataFrame:
     )
 
 
+def social_payment_filter(settings: ReportSettings):
+    """Payment rows that count: social, delivered, not a gift, paid before the run date."""
+    cond = (
+        (F.col("channel") == F.lit(settings.social))
+        & (F.col("is_delivered") == F.lit("Y"))
+        & (F.col("is_gift") == F.lit("N"))
+        & F.col("paid_at").isNotNull()
+    )
+    if settings.run_date is None:
+        return cond & (F.to_date("paid_at") < F.current_date())
+    return cond & before_day("paid_at", settings.run_date)
+
+
+def social_payments(order_lines: DataFrame, b2b_lines: DataFrame, settings: ReportSettings) -> DataFrame:
+    """Counting payment rows of both feeds: ``order_id, paid_at``."""
+    cond = social_payment_filter(settings)
+    return order_lines.where(cond).select("order_id", "paid_at").unionByName(
+        b2b_lines.where(cond).select("order_id", "paid_at")
+    )
+
+
 def social_first_payment(
     order_lines: DataFrame, b2b_lines: DataFrame, settings: ReportSettings
 ) -> DataFrame:
@@ -118,20 +139,7 @@ def social_first_payment(
     test applies.  Each feed is reduced to one row per order on the map side
     before the shuffle.
     """
-    run_day = settings.run_date
-    cond = (
-        (F.col("channel") == F.lit(settings.social))
-        & (F.col("is_delivered") == F.lit("Y"))
-        & (F.col("is_gift") == F.lit("N"))
-        & F.col("paid_at").isNotNull()
-    )
-    if run_day is None:
-        cond = cond & (F.to_date("paid_at") < F.current_date())
-    else:
-        cond = cond & before_day("paid_at", run_day)
-    feeds = order_lines.where(cond).select("order_id", "paid_at").unionByName(
-        b2b_lines.where(cond).select("order_id", "paid_at")
-    )
+    feeds = social_payments(order_lines, b2b_lines, settings)
     return feeds.groupBy("order_id").agg(F.min("paid_at").alias("first_paid_at"))
 
 

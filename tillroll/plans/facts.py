@@ -49,13 +49,17 @@ def with_sale_period(
     )
 
 
-def build_product_sales_fact(t: SalesTables, settings: ReportSettings) -> DataFrame:
+def build_product_sales_fact(
+    t: SalesTables, settings: ReportSettings, order_lines: DataFrame | None = None
+) -> DataFrame:
     """Identified marketplace sales with product, list flags and periods.
 
     A line is repeated once per matching adult-list row and once per matching
     focus window; every repeat counts in the reports built on this fact.
+    ``order_lines`` replaces the stored lines (a stream, for example).
     """
-    lines = identified_sales(t.order_lines, settings)
+    source = t.order_lines if order_lines is None else order_lines
+    lines = identified_sales(source, settings)
     fact = with_sale_period(lines, t.fiscal_calendar, settings)
     fact = attach_product(fact, t.products, ["product_line", "sku_name"])
     fact = flag_adult(fact, t.sku_lists)

@@ -141,11 +141,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of one table: new Parquet files under its path arrive as rows."""
+    """Streaming read of one table: new Parquet files under its path arrive as rows.
+
+    The path is given as a glob so that a table stored as one file and a table
+    stored as a folder of part files stream alike.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(table_path(data_dir, name) + "*")
 
 
 class SalesTables:

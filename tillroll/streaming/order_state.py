@@ -1,0 +1,52 @@
+"""Per-order state function of the streaming city totals.
+
+This module is pickled by value and shipped to the Python workers with the
+function, so it imports nothing from this package.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+
+
+def _contributions(sales: dict, cities: set, null_city: bool, has_header: bool) -> dict:
+    """(period, city) -> cents of one order; no header means one NULL city."""
+    if has_header:
+        targets = list(cities) + ([None] if null_city else [])
+    else:
+        targets = [None]
+    return {(p, c): amount for p, amount in sales.items() for c in targets}
+
+
+def restate_order(key, batches, state):
+    """Update one order's state and emit the change of its contribution.
+
+    State: sales per fiscal-year period (whole cents), the distinct non-NULL
+    delivery cities, whether a NULL city was seen and whether any header was.
+    Output rows: (period, city, change in cents, change in contribution count).
+    """
+    if state.exists:
+        periods, cents, cities, null_city, has_header = state.get
+        sales = {p: int(c) for p, c in zip(list(periods), list(cents))}
+        city_set = set(cities)
+    else:
+        sales, city_set, null_city, has_header = {}, set(), False, False
+    before = _contributions(sales, city_set, null_city, has_header)
+    for pdf in batches:
+        lines = pdf[pdf["kind"] == "line"]
+        for period, amount in lines.groupby("period_fy")["cents"].sum().items():
+            sales[period] = sales.get(period, 0) + int(amount)
+        headers = pdf[pdf["kind"] == "header"]
+        if len(headers):
+            has_header = True
+            null_city = bool(null_city or headers["city"].isna().any())
+            city_set |= set(headers["city"].dropna())
+    after = _contributions(sales, city_set, null_city, has_header)
+    state.update((list(sales), [sales[p] for p in sales], sorted(city_set), null_city, has_header))
+    rows = []
+    for k in set(before) | set(after):
+        change = after.get(k, 0) - before.get(k, 0)
+        count = int(k in after) - int(k in before)
+        if change or count:
+            rows.append((k[0], k[1], change, count))
+    yield pd.DataFrame(rows, columns=["period_fy", "delivery_city", "cents", "contributions"])
