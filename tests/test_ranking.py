@@ -48,3 +48,19 @@ def test_hot_key_is_split_across_partitions(spark):
     ranked = number_within(df, ["key"], ["t", "order_id"], "rnk", partitions=8)
     stats = ranked.agg(F.min("rnk"), F.max("rnk"), F.countDistinct("rnk")).first()
     assert tuple(stats) == (1, 20000, 20000)
+
+
+def test_offsets_read_the_same_range_shuffle(spark):
+    import contextlib
+    import io
+
+    df = spark.range(0, 5000).select((F.col("id") % 3).cast("string").alias("key"),
+                                     F.col("id").alias("order_id"), (F.col("id") % 11).alias("t"))
+    ranked = number_within(df, ["key"], ["t", "order_id"], "rnk", partitions=8)
+    ranked.collect()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        ranked.explain()
+    plan = buf.getvalue()
+    assert "isFinalPlan=true" in plan
+    assert "ReusedExchange" in plan and "rangepartitioning" in plan

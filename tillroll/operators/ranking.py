@@ -9,6 +9,12 @@ partition numbers its own run of every key, and the counts of a key in earlier
 partitions are added as an offset.  Only keys that cross a partition boundary
 have an offset, so the offset table has fewer rows than there are partitions
 and is broadcast with that bound.
+
+Both the numbering and the offsets read the same range shuffle: Spark reuses
+the identical exchange (``spark.sql.exchange.reuse``, on by default), so the
+two branches see the same partition of every row.  Range bounds are fixed
+once per shuffle, so recomputing lost map output after an executor loss puts
+every row in the same partition again.
 """
 
 from __future__ import annotations

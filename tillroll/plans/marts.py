@@ -82,8 +82,43 @@ def _join_ranks(df: DataFrame, ranks: DataFrame) -> DataFrame:
     return df.join(r, df["order_id"] == r["_r_order"], "left").drop("_r_order")
 
 
+LINE_KEYS = ["order_id", "shopper_id", "member_id", "sale_year", "sale_month"]
+
+
+def _enriched_line_keys(t: SalesTables, settings: ReportSettings, lines: DataFrame) -> DataFrame:
+    """Order, shopper and member attributes of each distinct line key.
+
+    The lines are first reduced to their distinct (order, shopper, member,
+    fiscal year, fiscal month) keys, which are far fewer than the lines; all
+    shuffled lookups (ranks and cities by order, life stages and reseller flag
+    by shopper month, profile by member) are joined to these keys.  A key can
+    get several rows (an order with two cities or two rank rows), which then
+    repeat its lines, as plain left joins of the lines would.
+    """
+    keys = lines.select(*LINE_KEYS).distinct()
+    keys = _join_ranks(keys, build_marketplace_order_sequence(t, settings))
+    keys = attach_delivery_city(keys, delivery_cities(t.order_headers, settings))
+    keys = attach_city_segment(keys, t.cities, settings)
+    months = build_shopper_months(t, settings, with_watchlist=True).select(
+        "shopper_id", "sale_year", "sale_month", "registered_at", "reg_year", "reg_month",
+        "life_stage_fy", "life_stage_ytd", "watchlist_flag",
+    )
+    keys = attach_shopper_months(keys, months)
+    attrs = member_attributes(t, settings).withColumnRenamed("member_id", "_attr_member")
+    keys = keys.join(attrs, keys["member_id"] == attrs["_attr_member"], "left").drop("_attr_member")
+    return keys.withColumn("gender", F.coalesce("gender", F.lit("exception"))).withColumn(
+        "has_kid", F.coalesce("has_kid", F.lit("n"))
+    )
+
+
 def build_marketplace_member_mart(t: SalesTables, settings: ReportSettings) -> DataFrame:
-    """Every qualifying marketplace member line before the cutoff, fully enriched."""
+    """Every qualifying marketplace member line before the cutoff, fully enriched.
+
+    Line-level lookups on small fixed tables (calendar, products, SKU lists)
+    are broadcast and applied where the lines are read; everything keyed by
+    order, shopper or member is resolved on the distinct line keys and joined
+    back in a single shuffle of the lines, spread by order id.
+    """
     lines = member_sales(t.order_lines, settings)
     x = with_sale_period(lines, t.fiscal_calendar, settings)
     x = attach_product(x, t.products, ["product_line", "sku_name", "retail_price", "marketplace_launch"])
@@ -93,20 +128,13 @@ def build_marketplace_member_mart(t: SalesTables, settings: ReportSettings) -> D
     x = x.withColumn("novelty_fy", yes_no(F.col("sale_year") == F.col("_launch_year"))).withColumn(
         "novelty_ytd", launched_in("marketplace_launch", settings.novelty_window)
     ).withColumnRenamed("marketplace_launch", "launch_date")
-    x = _join_ranks(x, build_marketplace_order_sequence(t, settings))
-    x = attach_delivery_city(x, delivery_cities(t.order_headers, settings))
-    x = attach_city_segment(x, t.cities, settings)
-    months = build_shopper_months(t, settings, with_watchlist=True).select(
-        "shopper_id", "sale_year", "sale_month", "registered_at", "reg_year", "reg_month",
-        "life_stage_fy", "life_stage_ytd", "watchlist_flag",
-    )
-    x = attach_shopper_months(x, months)
-    attrs = member_attributes(t, settings).withColumnRenamed("member_id", "_attr_member")
-    x = x.join(attrs, x["member_id"] == attrs["_attr_member"], "left")
-    x = x.withColumn("gender", F.coalesce("gender", F.lit("exception"))).withColumn(
-        "has_kid", F.coalesce("has_kid", F.lit("n"))
-    )
-    return x.select(*MARKETPLACE_MART_COLUMNS)
+    keys = _enriched_line_keys(t, settings, x)
+    k = keys.select(*[F.col(c).alias(f"_k_{c}") if c in LINE_KEYS else F.col(c) for c in keys.columns])
+    cond = None
+    for c in LINE_KEYS:
+        part = x[c].eqNullSafe(k[f"_k_{c}"])
+        cond = part if cond is None else cond & part
+    return x.join(k, cond, "left").select(*MARKETPLACE_MART_COLUMNS)
 
 
 def build_social_member_mart(t: SalesTables, settings: ReportSettings) -> DataFrame:
