@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the same Parquet tables and compare rows."""
+"""Run DuckDB SQL in DuckDB over the same Parquet tables and compare rows."""
 
 from __future__ import annotations
 

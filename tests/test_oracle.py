@@ -1,7 +1,7 @@
-"""Every query with reference SQL returns the same rows as DuckDB running it.
+"""Every query with DuckDB SQL returns the same rows as DuckDB running it.
 
 Pairs are found by name: a constant ``NAME`` in ``tillroll.plans.<area>_sql``
-is the reference for the function ``name`` in ``tillroll.plans.<area>``.
+is the DuckDB statement of the function ``name`` in ``tillroll.plans.<area>``.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def test_every_area_has_references():
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", PAIRS)
-def test_matches_reference_sql(spark, query, sql, folder):
+def test_matches_duckdb_sql(spark, query, sql, folder):
     data_dir = os.path.join(data_root(), folder)
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} folder")

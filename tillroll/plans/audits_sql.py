@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for :mod:`tillroll.plans.audits`."""
+"""DuckDB SQL for :mod:`tillroll.plans.audits`."""
 
 from tillroll.plans.base_sql import (
     CITY_SALES_FACT,

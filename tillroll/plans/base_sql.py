@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the standard settings: the shared row
+"""DuckDB SQL for the standard settings: the shared row
 populations.  The query modules' ``*_sql`` siblings build on these to state,
 independently of the DataFrame code, what each query returns; the tests run
 both and compare."""

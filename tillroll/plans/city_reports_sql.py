@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for :mod:`tillroll.plans.city_reports`."""
+"""DuckDB SQL for :mod:`tillroll.plans.city_reports`."""
 
 from tillroll.plans.base_sql import CITY_SALES_FACT, DELIVERY_CITIES
 

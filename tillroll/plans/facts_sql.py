@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the fact queries in :mod:`tillroll.plans.facts`."""
+"""DuckDB SQL for the fact queries in :mod:`tillroll.plans.facts`."""
 
 from tillroll.plans.base_sql import (
     CITY_SALES_FACT,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for :mod:`tillroll.plans.lifecycle`."""
+"""DuckDB SQL for :mod:`tillroll.plans.lifecycle`."""
 
 from tillroll.plans.base_sql import (
     ANNUAL_MEMBER_SHOPPERS,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for :mod:`tillroll.plans.marts`: the two member marts
+"""DuckDB SQL for :mod:`tillroll.plans.marts`: the two member marts
 written as one statement each, with every lookup as a plain left join."""
 
 from tillroll.plans.base_sql import (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for :mod:`tillroll.plans.member_reports`."""
+"""DuckDB SQL for :mod:`tillroll.plans.member_reports`."""
 
 from tillroll.plans.base_sql import (
     DELIVERY_CITIES,

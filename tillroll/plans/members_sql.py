@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for :mod:`tillroll.plans.members`."""
+"""DuckDB SQL for :mod:`tillroll.plans.members`."""
 
 from tillroll.plans.base_sql import MEMBERS_WITH_KIDS, WATCHLISTED_SHOPPERS
 

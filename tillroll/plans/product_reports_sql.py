@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for :mod:`tillroll.plans.product_reports`."""
+"""DuckDB SQL for :mod:`tillroll.plans.product_reports`."""
 
 from tillroll.plans.base_sql import PRODUCT_SALES_FACT, QUALIFYING_LINES
 

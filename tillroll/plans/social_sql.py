@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for :mod:`tillroll.plans.social`."""
+"""DuckDB SQL for :mod:`tillroll.plans.social`."""
 
 from tillroll.plans.base_sql import PRODUCT_SALES_FACT, SOCIAL_WINDOW_LINES
 
