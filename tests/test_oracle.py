@@ -36,7 +36,7 @@ def oracle_pairs():
 PAIRS = oracle_pairs()
 
 
-def test_every_area_has_references():
+def test_every_area_has_duckdb_statements():
     assert len(PAIRS) >= 60
 
 

@@ -9,16 +9,16 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle_support import assert_same_rows
-from tillroll.plans import city_reports_sql, lifecycle_sql, product_reports_sql
+from tillroll.plans import city_reports_sql, lifecycle_sql, marts_sql, product_reports_sql
 from tillroll.sources.tables import SCHEMAS, table_path
-from tillroll.streaming import city_sales, first_payment, sales_ytd
+from tillroll.streaming import city_sales, first_payment, member_mart, sales_ytd
 from tillroll.streaming.jobs import JobPaths, run_to_end
 
 
-@pytest.fixture()
-def feed(tmp_path):
+@pytest.fixture(params=["sf0.01"])
+def feed(request, tmp_path):
     """A data folder whose tables are folders of part files, filled step by step."""
-    source = os.path.join(data_root(), "sf0.01")
+    source = os.path.join(data_root(), request.param)
     folder = tmp_path / "feed"
     folder.mkdir()
     for name in SCHEMAS:
@@ -112,3 +112,17 @@ def test_state_function_restates_an_order():
     assert sorted(map(tuple, out.values.tolist()), key=str) == sorted(
         [("2023_fy", None, -350, -1), ("2023_fy", "A", 350, 1), ("2023_fy", "B", 350, 1)], key=str
     )
+
+
+@pytest.mark.parametrize("feed", ["sf0.001"], indirect=True)
+def test_member_mart_restates_shoppers_on_late_lines(spark, feed, tmp_path):
+    folder, add, fixed_tables, source = feed
+    fixed_tables("products", "fiscal_calendar", "sku_lists", "member_bindings", "order_headers",
+                 "cities", "members", "member_relatives", "watchlist_orders")
+    for part in range(2):
+        add("order_lines", part, 3, "updated_at")
+    paths = JobPaths(str(tmp_path / "cp"), str(tmp_path / "out"))
+    run_to_end(member_mart.start_member_mart(spark, folder, paths, buckets=8, max_files_per_trigger=1))
+    add("order_lines", 2, 3, "updated_at")
+    run_to_end(member_mart.start_member_mart(spark, folder, paths, buckets=8, max_files_per_trigger=1))
+    assert_same_rows(member_mart.read_member_mart(spark, paths.table), marts_sql.MARKETPLACE_MEMBER_MART, source)

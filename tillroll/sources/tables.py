@@ -156,14 +156,21 @@ class SalesTables:
     """Lazy access to the tables of one data folder.
 
     Each attribute read returns a fresh DataFrame, so a table can be joined to
-    itself without ambiguous column references.
+    itself without ambiguous column references.  ``overrides`` replaces named
+    tables with given DataFrames (staged rows of a stream, for example); an
+    override is returned with its columns in the table's schema order.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, overrides: dict[str, DataFrame] | None = None
+    ):
         self.spark = spark
         self.data_dir = data_dir
+        self.overrides = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
+            if name in self.overrides:
+                return self.overrides[name].select(*[f.name for f in SCHEMAS[name].fields])
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
