@@ -17,7 +17,7 @@ from tillroll.operators.sales import member_history, member_sales, qualifying_sa
 from tillroll.plans.city_reports import build_city_reports
 from tillroll.plans.facts import build_city_sales_fact, build_product_sales_fact
 from tillroll.plans.lifecycle import build_shopper_months, build_social_first_payment
-from tillroll.plans.member_reports import attach_shopper_months, build_member_lines
+from tillroll.plans.member_reports import attach_shopper_months, build_member_lines, presum, total
 from tillroll.plans.product_reports import build_product_reports
 from tillroll.settings import STANDARD, ReportSettings
 from tillroll.sources.tables import SalesTables
@@ -77,13 +77,17 @@ def social_payment_gaps(spark, data_dir, settings: ReportSettings = STANDARD) ->
 
 
 def first_vs_repeat_order_sales(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
-    """Full fiscal year member sales split into first, repeat and unranked orders."""
+    """Full fiscal year member sales split into first, repeat and unranked orders.
+
+    Lines are summed per (order, year) before the join to the order ranks.
+    """
     t = SalesTables(spark, data_dir)
     lines = build_member_lines(t, settings).where(F.col("sale_year").isin(*settings.fiscal_years))
+    sums = presum(lines, ["order_id", "sale_year"])
     ranks = marketplace_order_sequence(member_history(t.order_lines, settings)).select(
         F.col("order_id").alias("_r_order"), "order_rank"
     )
-    joined = lines.join(ranks, lines["order_id"] == ranks["_r_order"], "left")
+    joined = sums.join(ranks, sums["order_id"] == ranks["_r_order"], "left")
     kind = (
         F.when(F.col("order_rank") == 1, F.lit("first"))
         .when(F.col("order_rank") > 1, F.lit("repeat"))
@@ -92,7 +96,7 @@ def first_vs_repeat_order_sales(spark, data_dir, settings: ReportSettings = STAN
     out = joined.groupBy(
         F.concat(F.col("sale_year").cast("string"), F.lit("_fy")).alias("period_fy"),
         kind.alias("order_kind"),
-    ).agg(F.sum("list_amount").alias("total_sales"), F.countDistinct("order_id").alias("orders"))
+    ).agg(total().alias("total_sales"), F.countDistinct("order_id").alias("orders"))
     return sorted_by(out, ["period_fy", "order_kind"])
 
 
@@ -105,7 +109,13 @@ def exception_label_audit(spark, data_dir, settings: ReportSettings = STANDARD)
     when no line has it.
     """
     t = SalesTables(spark, data_dir)
-    lines = build_member_lines(t, settings)
+    lines = build_member_lines(t, settings).withColumn(
+        "_in_ytd", in_windows("sale_date", settings.ytd_windows)
+    )
+    # One row per attribute combination, so shuffled lookups see few rows per shopper.
+    lines = lines.groupBy("shopper_id", "member_id", "sale_year", "sale_month", "sku_id", "_in_ytd").agg(
+        F.sum("list_amount").alias("list_amount"), F.count(F.lit(1)).alias("_lines")
+    )
     lines = attach_product(lines, t.products, ["retail_price"])
     months = build_shopper_months(t, settings).select(
         "shopper_id", "sale_year", "sale_month", "life_stage_fy", "life_stage_ytd"
@@ -115,7 +125,7 @@ def exception_label_audit(spark, data_dir, settings: ReportSettings = STANDARD)
     lines = lines.join(mem, lines["member_id"] == mem["_mem_id"], "left")
     conditions = {
         "period_fy": ~F.coalesce(F.col("sale_year").isin(*settings.fiscal_years), F.lit(False)),
-        "period_ytd": ~in_windows("sale_date", settings.ytd_windows),
+        "period_ytd": ~F.col("_in_ytd"),
         "price_tier": F.col("retail_price").isNull(),
         "life_stage_fy": F.col("life_stage_fy") == F.lit("exception"),
         "life_stage_ytd": F.col("life_stage_ytd") == F.lit("exception"),
@@ -123,7 +133,7 @@ def exception_label_audit(spark, data_dir, settings: ReportSettings = STANDARD)
     }
     aggs = []
     for label, cond in conditions.items():
-        aggs.append(F.count(F.when(cond, F.lit(1))).alias(f"{label}__lines"))
+        aggs.append(F.coalesce(F.sum(F.when(cond, F.col("_lines"))), F.lit(0)).alias(f"{label}__lines"))
         aggs.append(
             F.coalesce(F.sum(F.when(cond, F.col("list_amount"))), F.lit(0)).cast(MONEY_SUM).alias(f"{label}__sales")
         )

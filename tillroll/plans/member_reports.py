@@ -33,6 +33,25 @@ def _full_years(df: DataFrame, settings: ReportSettings) -> DataFrame:
     )
 
 
+MONEY_SUM = "decimal(28,2)"
+
+
+def presum(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Reduce lines to one row per ``keys`` with their sales and line count.
+
+    Shuffled joins then see one row per key instead of every line, so a hot
+    shopper or member arrives as a handful of rows.
+    """
+    return lines.groupBy(*keys).agg(
+        F.sum("list_amount").alias("_sales"), F.count(F.lit(1)).alias("_lines")
+    )
+
+
+def total(col: str = "_sales") -> "F.Column":
+    """Sum of pre-summed sales, typed as a sum of line amounts."""
+    return F.sum(col).cast(MONEY_SUM)
+
+
 def attach_shopper_months(lines: DataFrame, months: DataFrame) -> DataFrame:
     """Join the per-(shopper, year, month) attributes; NULL year/month match NULL."""
     m = months.select(
@@ -51,10 +70,11 @@ def member_sales_by_life_stage_fy(spark, data_dir, settings: ReportSettings = ST
     """Full fiscal year member sales and shoppers by yearly life stage."""
     t = SalesTables(spark, data_dir)
     lines = _full_years(build_member_lines(t, settings), settings)
-    staged = attach_shopper_months(lines, build_shopper_months(t, settings).select(
+    sums = presum(lines, ["shopper_id", "sale_year", "sale_month", "period_fy"])
+    staged = attach_shopper_months(sums, build_shopper_months(t, settings).select(
         "shopper_id", "sale_year", "sale_month", "life_stage_fy"))
     out = staged.groupBy("period_fy", "life_stage_fy").agg(
-        F.sum("list_amount").alias("total_sales"), F.countDistinct("shopper_id").alias("shoppers")
+        total().alias("total_sales"), F.countDistinct("shopper_id").alias("shoppers")
     )
     return sorted_by(out, ["period_fy", "life_stage_fy"])
 
@@ -64,23 +84,28 @@ def member_sales_by_life_stage_ytd(spark, data_dir, settings: ReportSettings = S
     t = SalesTables(spark, data_dir)
     lines = build_member_lines(t, settings).where(
         in_windows("sale_date", settings.ytd_windows) & F.col("sale_year").isNotNull()
-    ).withColumn("period_ytd", F.concat(F.col("sale_year").cast("string"), F.lit("_ytd")))
-    staged = attach_shopper_months(lines, build_shopper_months(t, settings).select(
+    )
+    sums = presum(lines, ["shopper_id", "sale_year", "sale_month"]).withColumn(
+        "period_ytd", F.concat(F.col("sale_year").cast("string"), F.lit("_ytd"))
+    )
+    staged = attach_shopper_months(sums, build_shopper_months(t, settings).select(
         "shopper_id", "sale_year", "sale_month", "life_stage_ytd"))
     out = staged.groupBy("period_ytd", "life_stage_ytd").agg(
-        F.sum("list_amount").alias("total_sales"), F.countDistinct("shopper_id").alias("shoppers")
+        total().alias("total_sales"), F.countDistinct("shopper_id").alias("shoppers")
     )
     return sorted_by(out, ["period_ytd", "life_stage_ytd"])
 
 
 def member_sales_by_price_tier(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
-    """Full fiscal year member sales by audience and retail price tier."""
+    """Full fiscal year member sales by audience and retail price tier.
+
+    Every lookup here is a small fixed table, joined where the lines are read.
+    """
     t = SalesTables(spark, data_dir)
     lines = _full_years(build_member_lines(t, settings), settings)
-    priced = with_price_tier(flag_adult(attach_product(lines, t.products, ["retail_price"]), t.sku_lists), settings)
-    out = priced.groupBy("period_fy", "adult_flag", "price_tier").agg(
-        F.sum("list_amount").alias("total_sales")
-    )
+    sums = presum(lines, ["sku_id", "period_fy"])
+    priced = with_price_tier(flag_adult(attach_product(sums, t.products, ["retail_price"]), t.sku_lists), settings)
+    out = priced.groupBy("period_fy", "adult_flag", "price_tier").agg(total().alias("total_sales"))
     return sorted_by(out, ["period_fy", "adult_flag", "price_tier"])
 
 
@@ -89,9 +114,10 @@ def member_sales_by_city_tier(spark, data_dir, settings: ReportSettings = STANDA
     cities count twice)."""
     t = SalesTables(spark, data_dir)
     lines = _full_years(build_member_lines(t, settings), settings)
-    placed = attach_delivery_city(lines, delivery_cities(t.order_headers, settings))
+    sums = presum(lines, ["order_id", "period_fy"])
+    placed = attach_delivery_city(sums, delivery_cities(t.order_headers, settings))
     tiered = attach_city_segment(placed, t.cities, settings, with_type=False)
-    out = tiered.groupBy("period_fy", "city_tier").agg(F.sum("list_amount").alias("total_sales"))
+    out = tiered.groupBy("period_fy", "city_tier").agg(total().alias("total_sales"))
     return sorted_by(out, ["period_fy", "city_tier"])
 
 
@@ -99,10 +125,11 @@ def member_sales_by_gender(spark, data_dir, settings: ReportSettings = STANDARD)
     """Full fiscal year member sales and members by gender label."""
     t = SalesTables(spark, data_dir)
     lines = _full_years(build_member_lines(t, settings), settings)
+    sums = presum(lines, ["member_id", "period_fy"])
     mem = t.members.select(F.col("member_id").alias("_mem_id"), "gender_code")
-    joined = lines.join(mem, lines["member_id"] == mem["_mem_id"], "left")
+    joined = sums.join(mem, sums["member_id"] == mem["_mem_id"], "left")
     out = joined.groupBy("period_fy", gender_label("gender_code").alias("gender")).agg(
-        F.sum("list_amount").alias("total_sales"), F.countDistinct("member_id").alias("members")
+        total().alias("total_sales"), F.countDistinct("member_id").alias("members")
     )
     return sorted_by(out, ["period_fy", "gender"])
 
@@ -111,15 +138,16 @@ def watchlist_sales_share(spark, data_dir, settings: ReportSettings = STANDARD)
     """Full fiscal year member sales of known resellers against other shoppers."""
     t = SalesTables(spark, data_dir)
     lines = _full_years(build_member_lines(t, settings), settings)
+    sums = presum(lines, ["shopper_id", "period_fy"])
     listed = watchlisted_shoppers(t.order_lines, t.watchlist_orders).select(
         F.col("shopper_id").alias("_listed")
     )
-    joined = lines.join(listed, lines["shopper_id"] == listed["_listed"], "left")
+    joined = sums.join(listed, sums["shopper_id"] == listed["_listed"], "left")
     flag = F.when(F.col("_listed").isNotNull(), F.lit("y")).otherwise(F.lit("n"))
     out = joined.groupBy("period_fy", flag.alias("watchlist_flag")).agg(
-        F.sum("list_amount").alias("total_sales"),
+        total().alias("total_sales"),
         F.countDistinct("shopper_id").alias("shoppers"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("_lines").alias("lines"),
     )
     return sorted_by(out, ["period_fy", "watchlist_flag"])
 
@@ -131,9 +159,10 @@ def novelty_sales_ytd(spark, data_dir, settings: ReportSettings = STANDARD) -> D
     lines = build_member_lines(t, settings).where(
         in_window(F.col("sale_date"), window) & F.col("sale_year").isNotNull()
     )
-    prod = attach_product(lines, t.products, ["marketplace_launch"])
+    sums = presum(lines, ["sku_id"])
+    prod = attach_product(sums, t.products, ["marketplace_launch"])
     out = prod.groupBy(launched_in("marketplace_launch", settings.novelty_window).alias("novelty_ytd")).agg(
-        F.sum("list_amount").alias("total_sales"), F.countDistinct("sku_id").alias("skus")
+        total().alias("total_sales"), F.countDistinct("sku_id").alias("skus")
     )
     return sorted_by(out, ["novelty_ytd"])
 
@@ -142,12 +171,13 @@ def kid_household_sales(spark, data_dir, settings: ReportSettings = STANDARD) ->
     """Full fiscal year member sales of members with a child against those without."""
     t = SalesTables(spark, data_dir)
     lines = _full_years(build_member_lines(t, settings), settings)
+    sums = presum(lines, ["member_id", "period_fy"])
     kids = members_with_kids(t.member_relatives, t.members, settings).select(
         F.col("member_id").alias("_kid")
     )
-    joined = lines.join(kids, lines["member_id"] == kids["_kid"], "left")
+    joined = sums.join(kids, sums["member_id"] == kids["_kid"], "left")
     flag = F.when(F.col("_kid").isNotNull(), F.lit("y")).otherwise(F.lit("n"))
     out = joined.groupBy("period_fy", flag.alias("has_kid")).agg(
-        F.sum("list_amount").alias("total_sales"), F.countDistinct("member_id").alias("members")
+        total().alias("total_sales"), F.countDistinct("member_id").alias("members")
     )
     return sorted_by(out, ["period_fy", "has_kid"])
