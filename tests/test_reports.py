@@ -4,6 +4,7 @@ and plan shape."""
 from __future__ import annotations
 
 import contextlib
+import inspect
 import io
 
 import pytest
@@ -68,17 +69,32 @@ def test_distinct_shopper_estimate_within_five_percent(spark, sf001):
         assert abs(est[period] - n) <= 0.05 * n
 
 
+def _is_query(fn) -> bool:
+    """Queries take (spark, data_dir, ...) and are defined in their plans module."""
+    try:
+        params = list(inspect.signature(fn).parameters)
+    except (TypeError, ValueError):
+        return False
+    return params[:2] == ["spark", "data_dir"]
+
+
 ALL_QUERIES = [
     getattr(module, name)
     for module in (facts, product_reports, city_reports, lifecycle, member_reports, members, social, audits, marts)
     for name in dir(module)
-    if not name.startswith(("_", "build_", "rebuild_", "attach_"))
+    if not name.startswith("_")
     and callable(getattr(module, name))
     and getattr(getattr(module, name), "__module__", "") == module.__name__
-    and name not in ("product_sales_reports", "city_sales_reports", "with_sale_period",
-                     "member_attributes", "product_report_specs", "city_report_specs")
+    and _is_query(getattr(module, name))
+    and not name.startswith(("rebuild_",))
+    and name not in ("product_sales_reports", "city_sales_reports")
 ]
 
+
+def test_every_registered_area_has_queries():
+    assert len(ALL_QUERIES) >= 60
+
+
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 

@@ -21,13 +21,21 @@ def attach_fiscal_period(
 ) -> DataFrame:
     """Left join the fiscal year (and month) of ``date_col``.
 
-    The calendar is unique on its day, so this never repeats rows.
+    The calendar is unique on its day, so this never repeats rows.  Every
+    lookup broadcasts the same three calendar columns under the same names,
+    so one query that places several dates (sale, registration, launch)
+    builds the broadcast once and reuses it.
     """
-    cols = [F.col("cal_date").alias("_cal_date"), F.col("fiscal_year").alias(year_col)]
+    cal = calendar.select(
+        F.col("cal_date").alias("_cal_date"),
+        F.col("fiscal_year").alias("_cal_year"),
+        F.col("fiscal_month").alias("_cal_month"),
+    )
+    joined = df.join(cal, df[date_col] == cal["_cal_date"], "left")
+    joined = joined.withColumnRenamed("_cal_year", year_col)
     if month_col:
-        cols.append(F.col("fiscal_month").alias(month_col))
-    cal = calendar.select(*cols)
-    return df.join(cal, df[date_col] == cal["_cal_date"], "left").drop("_cal_date")
+        joined = joined.withColumnRenamed("_cal_month", month_col)
+    return joined.drop("_cal_date", "_cal_month")
 
 
 def calendar_gaps(calendar: DataFrame) -> DataFrame:
