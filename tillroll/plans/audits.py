@@ -47,12 +47,14 @@ def unknown_sku_sales(spark, data_dir, settings: ReportSettings = STANDARD) -> D
 
 def unranked_member_orders(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
     """Member mart orders with no rank, because the history judges their lines
-    by the other gift flag."""
+    by the other gift flag.
+
+    An order has a rank exactly when it occurs in the purchase history, so the
+    history's distinct order ids stand in for the ranking itself.
+    """
     t = SalesTables(spark, data_dir)
     lines = member_sales(t.order_lines, settings)
-    ranked = marketplace_order_sequence(member_history(t.order_lines, settings)).select(
-        F.col("order_id").alias("_ranked")
-    )
+    ranked = member_history(t.order_lines, settings).select(F.col("order_id").alias("_ranked")).distinct()
     orphans = lines.join(ranked, lines["order_id"] == ranked["_ranked"], "left_anti")
     out = orphans.groupBy("order_id").agg(
         F.min("shopper_id").alias("shopper_id"),
@@ -187,8 +189,9 @@ def row_multiplication_audit(spark, data_dir, settings: ReportSettings = STANDAR
         t.cities.groupBy(F.col("city").alias("key")).agg(F.count(F.lit(1)).alias("copies"))
         .select(F.lit("city_lookup").alias("source"), "key", "copies")
     )
+    # An order is ranked once per shopper that bought it in the history.
     shoppers_per_order = (
-        marketplace_order_sequence(member_history(t.order_lines, settings))
+        member_history(t.order_lines, settings).select("shopper_id", "order_id").distinct()
         .groupBy(F.col("order_id").cast("string").alias("key"))
         .agg(F.count(F.lit(1)).alias("copies"))
         .select(F.lit("order_shoppers").alias("source"), "key", "copies")
