@@ -181,3 +181,19 @@ def kid_household_sales(spark, data_dir, settings: ReportSettings = STANDARD) ->
         total().alias("total_sales"), F.countDistinct("member_id").alias("members")
     )
     return sorted_by(out, ["period_fy", "has_kid"])
+
+
+def member_sales_ytd_by_price_tier(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
+    """Year-to-date member sales by audience and retail price tier.
+
+    The year-to-date counterpart of the full-year price-tier report: lines in
+    a YTD window on a calendar day, labelled '<fiscal year>_ytd'.
+    """
+    t = SalesTables(spark, data_dir)
+    lines = build_member_lines(t, settings).where(
+        in_windows("sale_date", settings.ytd_windows) & F.col("sale_year").isNotNull()
+    ).withColumn("period_ytd", F.concat(F.col("sale_year").cast("string"), F.lit("_ytd")))
+    sums = presum(lines, ["sku_id", "period_ytd"])
+    priced = with_price_tier(flag_adult(attach_product(sums, t.products, ["retail_price"]), t.sku_lists), settings)
+    out = priced.groupBy("period_ytd", "adult_flag", "price_tier").agg(total().alias("total_sales"))
+    return sorted_by(out, ["period_ytd", "adult_flag", "price_tier"])

@@ -83,3 +83,17 @@ SELECT ml.period_fy, CASE WHEN k.member_id IS NOT NULL THEN 'y' ELSE 'n' END AS
 FROM ({_FY_LINES}) ml LEFT JOIN ({MEMBERS_WITH_KIDS}) k ON k.member_id = ml.member_id
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+MEMBER_SALES_YTD_BY_PRICE_TIER = f"""
+SELECT CAST(ml.sale_year AS VARCHAR) || '_ytd' AS period_ytd,
+       CASE WHEN a.sku_id IS NOT NULL THEN 'y' ELSE 'n' END AS adult_flag,
+       {price_tier('p.retail_price', 'a.sku_id IS NOT NULL')} AS price_tier,
+       SUM(ml.list_amount) AS total_sales
+FROM ({MEMBER_LINES_WITH_PERIOD}) ml
+LEFT JOIN products p ON p.sku_id = ml.sku_id
+LEFT JOIN (SELECT sku_id FROM sku_lists WHERE list_name = 'adult') a ON a.sku_id = CAST(ml.sku_id AS VARCHAR)
+WHERE ml.sale_year IS NOT NULL
+  AND ((ml.sale_date >= DATE '2023-01-02' AND ml.sale_date < DATE '2023-02-22')
+    OR (ml.sale_date >= DATE '2024-01-01' AND ml.sale_date < DATE '2024-02-21'))
+GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""

@@ -70,3 +70,19 @@ def channel_sales_ytd_by_line(spark, data_dir, settings: ReportSettings = STANDA
         F.coalesce(F.col("_social"), zero).cast("decimal(28,2)").alias("social_sales"),
     )
     return sorted_by(out, ["product_line"])
+
+
+def social_sales_ytd_by_life_stage(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
+    """Social member sales of the current window by yearly and monthly life stage.
+
+    Each window line takes the stages of its member in its fiscal month, judged
+    from the member's registration day on the channel and whether the member
+    bought in the previous fiscal year.
+    """
+    from tillroll.plans.lifecycle import build_social_member_stages
+
+    staged = build_social_member_stages(SalesTables(spark, data_dir), settings)
+    out = staged.groupBy("life_stage_fy", "life_stage_ytd").agg(
+        F.sum("list_amount").alias("total_sales"), F.countDistinct("member_id").alias("members")
+    )
+    return sorted_by(out, ["life_stage_fy", "life_stage_ytd"])

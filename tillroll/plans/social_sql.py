@@ -1,6 +1,6 @@
 """DuckDB SQL for :mod:`tillroll.plans.social`."""
 
-from tillroll.plans.base_sql import PRODUCT_SALES_FACT, SOCIAL_WINDOW_LINES
+from tillroll.plans.base_sql import ANNUAL_SOCIAL_MEMBERS, PRODUCT_SALES_FACT, SOCIAL_WINDOW_LINES, life_stages
 
 _BY_LINE = f"""
 SELECT p.product_line, SUM(w.list_amount) AS total_sales, COUNT(DISTINCT w.member_id) AS members
@@ -34,3 +34,18 @@ SELECT COALESCE(m.product_line, s.product_line) AS product_line,
 FROM m FULL OUTER JOIN s ON m.product_line IS NOT DISTINCT FROM s.product_line
 ORDER BY 1 NULLS LAST
 """
+
+SOCIAL_SALES_YTD_BY_LIFE_STAGE = f"""
+WITH x AS (
+  SELECT w.*, c1.fiscal_year AS sale_year, c1.fiscal_month AS sale_month,
+         c2.fiscal_year AS reg_year, c2.fiscal_month AS reg_month,
+         (a.member_id IS NOT NULL) AS prior_year_shopper
+  FROM ({SOCIAL_WINDOW_LINES}) w
+  LEFT JOIN fiscal_calendar c1 ON c1.cal_date = w.sale_date
+  LEFT JOIN fiscal_calendar c2 ON c2.cal_date = w.registered_on
+  LEFT JOIN ({ANNUAL_SOCIAL_MEMBERS}) a ON a.member_id = w.member_id AND a.fiscal_year = c1.fiscal_year - 1),
+s AS (SELECT list_amount, member_id,
+        {life_stages('reg_year', 'reg_month', 'sale_year', 'sale_month', 'prior_year_shopper')} FROM x)
+SELECT life_stage_fy, life_stage_ytd, SUM(list_amount) AS total_sales, COUNT(DISTINCT member_id) AS members
+FROM s GROUP BY 1, 2 ORDER BY 1, 2
+"""
