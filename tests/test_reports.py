@@ -108,3 +108,11 @@ def test_plans_stay_in_the_jvm_without_cross_products(spark, sf001, query):
     for word in FORBIDDEN:
         assert word not in plan, f"{query.__name__} plan contains {word}"
     assert "Scan parquet" in plan
+
+
+def test_shuffle_partitions_scale_with_input():
+    from tillroll.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(10 * 1024**2) == 8
+    assert shuffle_partitions_for(100 * 1024**4) == 102_400
+    assert shuffle_partitions_for(10 * 1024**5) == 200_000

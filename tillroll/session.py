@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 
 from pyspark.sql import SparkSession
 
@@ -21,9 +22,38 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.exchange.reuse": "true",
+    # Streaming state (one row per order in the city totals) lives in RocksDB on
+    # local disk with changelog checkpoints, not in the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
+def shuffle_partitions_for(
+    input_bytes: int,
+    shuffled_fraction: float = 0.25,
+    partition_bytes: int = 256 * 1024 * 1024,
+    minimum: int = 8,
+    maximum: int = 200_000,
+) -> int:
+    """Shuffle partition count for an input of ``input_bytes``.
+
+    Column pruning and map-side aggregation leave a fraction of the scanned
+    bytes to shuffle; partitions are sized to ``partition_bytes`` of that.
+    AQE coalesces partitions that come out smaller.
+    """
+    wanted = math.ceil(input_bytes * shuffled_fraction / partition_bytes)
+    return max(minimum, min(maximum, wanted))
+
+
+def size_for_input(spark: SparkSession, input_bytes: int) -> int:
+    """Set the shuffle partition count (and AQE's starting count) for the input size."""
+    n = shuffle_partitions_for(input_bytes)
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(n))
+    return n
+
+
 def apply_recommended_conf(spark: SparkSession) -> SparkSession:
     """Set the runtime SQL settings above on an existing session."""
     for key, value in RECOMMENDED_CONF.items():
