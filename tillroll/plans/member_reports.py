@@ -3,18 +3,17 @@ gender, reseller flag, novelty and household."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import in_window, in_windows
-from tillroll.functions.labels import launched_in
+from tillroll.functions.labels import gender_label, launched_in
 from tillroll.operators.calendar import attach_fiscal_period
 from tillroll.operators.geography import attach_city_segment, attach_delivery_city, delivery_cities
 from tillroll.operators.members import members_with_kids, watchlisted_shoppers
 from tillroll.operators.products import attach_product, flag_adult, with_price_tier
 from tillroll.operators.reports import sorted_by
 from tillroll.operators.sales import member_sales
-from tillroll.functions.labels import gender_label
 from tillroll.plans.lifecycle import build_shopper_months
 from tillroll.settings import STANDARD, ReportSettings
 from tillroll.sources.tables import SalesTables
@@ -47,7 +46,7 @@ def presum(lines: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def total(col: str = "_sales") -> "F.Column":
+def total(col: str = "_sales") -> Column:
     """Sum of pre-summed sales, typed as a sum of line amounts."""
     return F.sum(col).cast(MONEY_SUM)
 
