@@ -5,8 +5,9 @@ of its shopper, the shopper's life stages in later months, and (when it is a
 listed reseller order) the reseller flag of all the shopper's rows.  So each
 micro-batch
 
-1. stages its raw lines as partition ``batch_id=N`` of a staging table (a
-   replay rewrites the same partition, so no line is staged twice);
+1. stages its raw lines in the partitions ``shopper_bucket=B/batch_id=N`` of a
+   staging table (a replay rewrites the same partitions, so no line is staged
+   twice, and later reads of a few buckets prune the rest);
 2. finds the shoppers it affects: its own shoppers, plus the shoppers that
    share an order with them, because ranks are joined on the order id alone;
 3. rebuilds the mart rows of every shopper in the affected shopper buckets
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from tillroll.plans.marts import MARKETPLACE_MART_COLUMNS, build_marketplace_member_mart
@@ -32,7 +33,10 @@ from tillroll.sources.tables import SCHEMAS, SalesTables, stream_table
 from tillroll.streaming.jobs import JobPaths, run_to_end, start
 
 LINE_COLUMNS = [f.name for f in SCHEMAS["order_lines"].fields]
-STAGED_SCHEMA = StructType(SCHEMAS["order_lines"].fields + [StructField("batch_id", LongType(), True)])
+STAGED_SCHEMA = StructType(
+    SCHEMAS["order_lines"].fields
+    + [StructField("shopper_bucket", IntegerType(), True), StructField("batch_id", LongType(), True)]
+)
 
 
 def shopper_bucket(col: str, buckets: int):
@@ -50,26 +54,35 @@ def restate_batch(
 ) -> None:
     staged_path = paths.table + "/_staged_lines"
     mart_path = paths.table + "/mart"
-    batch.select(*LINE_COLUMNS).withColumn("batch_id", F.lit(batch_id)).write.mode(
-        "overwrite"
-    ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(staged_path)
+    (
+        batch.select(*LINE_COLUMNS)
+        .withColumn("shopper_bucket", shopper_bucket("shopper_id", buckets))
+        .withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("shopper_bucket", "batch_id")
+        .parquet(staged_path)
+    )
     staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_path)
 
     new = staged.where(F.col("batch_id") == F.lit(batch_id))
     new_orders = new.select("order_id").distinct()
-    sharing = staged.join(new_orders, "order_id", "left_semi").select("shopper_id")
-    touched = new.select("shopper_id").unionByName(sharing).where(F.col("shopper_id").isNotNull())
+    sharing = staged.select("order_id", "shopper_id").join(new_orders, "order_id", "left_semi")
+    touched = new.select("shopper_id").unionByName(sharing.select("shopper_id")).where(
+        F.col("shopper_id").isNotNull()
+    )
     touched_buckets = touched.select(shopper_bucket("shopper_id", buckets).alias("shopper_bucket")).distinct()
 
-    in_scope = staged.withColumn("shopper_bucket", shopper_bucket("shopper_id", buckets)).join(
-        touched_buckets, "shopper_bucket", "left_semi"
-    )
+    # Staged lines are partitioned by shopper bucket: this read prunes to the touched ones.
+    in_scope = staged.join(touched_buckets, "shopper_bucket", "left_semi")
     scope_orders = in_scope.select("order_id").distinct()
     # Lines of other shoppers on the same orders: their ranks join to these rows.
-    co_shoppers = staged.join(scope_orders, "order_id", "left_semi").select("shopper_id").distinct()
-    lines = staged.join(co_shoppers, "shopper_id", "left_semi").unionByName(
-        staged.where(F.col("shopper_id").isNull())
+    co_shoppers = (
+        staged.select("order_id", "shopper_id").join(scope_orders, "order_id", "left_semi")
+        .select("shopper_id").distinct()
     )
+    # Every part of the table needs a shopper, so lines without one never matter.
+    lines = staged.join(co_shoppers, "shopper_id", "left_semi").drop("shopper_bucket", "batch_id")
     t = SalesTables(spark, data_dir, overrides={"order_lines": lines})
     mart = build_marketplace_member_mart(t, settings).withColumn(
         "shopper_bucket", shopper_bucket("shopper_id", buckets)
