@@ -13,19 +13,14 @@ def table_location(df: DataFrame, name: str) -> str:
     return f"{warehouse}/{folder}"
 
 
-def replace_table(
-    df: DataFrame, name: str, partition_by: list[str] | None = None, path: str | None = None
-) -> DataFrame:
+def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace the table ``name`` with the rows of ``df`` and return it.
 
-    The table is stored as Parquet at an explicit location (``path``, or the
-    table's folder under the warehouse), so a rerun replaces the earlier copy
-    even when the catalog entry of that copy is gone.  Executors write the
-    files and the driver commits them.
+    The table is stored as Parquet at its own folder under the warehouse, so a
+    rerun replaces the earlier copy even when the catalog entry of that copy
+    is gone.  Executors write the files and the driver commits them.
     """
-    writer = df.write.mode("overwrite").format("parquet").option(
-        "path", path or table_location(df, name)
-    )
+    writer = df.write.mode("overwrite").format("parquet").option("path", table_location(df, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)

@@ -18,7 +18,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.utils import AnalysisException
 
 from tillroll.functions.dates import before_day
 from tillroll.functions.labels import fy_label
@@ -29,7 +28,7 @@ from tillroll.operators.sales import qualifying_sales
 from tillroll.settings import STANDARD, ReportSettings
 from tillroll.sources.tables import SalesTables, stream_table
 from tillroll.streaming import order_state
-from tillroll.streaming.jobs import JobPaths, run_to_end, start
+from tillroll.streaming.jobs import JobPaths, latest_batch, run_to_end, start, write_batch_partition
 
 # Ship the state function by value: workers need not have this package installed.
 cloudpickle.register_pickle_by_value(order_state)
@@ -98,25 +97,23 @@ def start_city_fy_totals(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the job; every micro-batch replaces the totals table at ``paths.table``."""
+    """Start the job; every micro-batch writes the current totals to ``paths.table``."""
     totals = city_fy_totals_stream(spark, data_dir, settings, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("contributions") > 0).select(
+        current = batch.where(F.col("contributions") > 0).select(
             "period_fy",
             "city_type",
             (F.col("cents").cast("decimal(38,0)") / F.lit(100)).cast("decimal(28,2)").alias("total_sales"),
-        ).coalesce(1).write.mode("overwrite").parquet(paths.table)
+        )
+        write_batch_partition(current.coalesce(1), paths.table, batch_id)
 
     return start(totals, "city_sales_fy", paths.checkpoint, "complete", write, available_now)
 
 
 def read_city_fy_totals(spark: SparkSession, table: str) -> DataFrame:
-    try:
-        totals = spark.read.parquet(table)
-    except AnalysisException:
-        totals = spark.createDataFrame([], "period_fy string, city_type string, total_sales decimal(28,2)")
-    return sorted_by(totals, ["period_fy", "city_type"])
+    totals = latest_batch(spark, table, "period_fy string, city_type string, total_sales decimal(28,2)")
+    return sorted_by(totals.select("period_fy", "city_type", "total_sales"), ["period_fy", "city_type"])
 
 
 def stream_city_sales_fy(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:

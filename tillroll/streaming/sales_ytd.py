@@ -3,21 +3,21 @@
 The stream runs the product sales fact's own filters and lookups on every new
 line (stream-static joins against the fixed calendar, product and list
 tables), so a line matching two list rows counts twice, as in the batch
-report.  The totals live in the streaming state (one row per period) and the
-whole small result replaces the totals table after every micro-batch.
+report.  The totals live in the streaming state (one row per period); after
+every micro-batch the whole small result is written as that batch's
+partition of the totals table, and readers take the newest batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tillroll.operators.reports import sorted_by
 from tillroll.plans.facts import build_product_sales_fact
 from tillroll.settings import STANDARD, ReportSettings
 from tillroll.sources.tables import SalesTables, stream_table
-from tillroll.streaming.jobs import JobPaths, run_to_end, start
+from tillroll.streaming.jobs import JobPaths, latest_batch, run_to_end, start, write_batch_partition
 
 
 def ytd_totals_stream(
@@ -40,20 +40,17 @@ def start_ytd_totals(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the job; every micro-batch replaces the totals table at ``paths.table``."""
+    """Start the job; every micro-batch writes the current totals to ``paths.table``."""
     totals = ytd_totals_stream(spark, data_dir, settings, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(paths.table)
+        write_batch_partition(batch.coalesce(1), paths.table, batch_id)
 
     return start(totals, "sales_ytd_totals", paths.checkpoint, "complete", write, available_now)
 
 
 def read_ytd_totals(spark: SparkSession, table: str) -> DataFrame:
-    try:
-        totals = spark.read.parquet(table)
-    except AnalysisException:
-        totals = spark.createDataFrame([], "period_ytd string, total_sales decimal(28,2)")
+    totals = latest_batch(spark, table, "period_ytd string, total_sales decimal(28,2)")
     return sorted_by(totals.select("period_ytd", "total_sales"), ["period_ytd"])
 
 
