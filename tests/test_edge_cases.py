@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from decimal import Decimal
 
-from tillroll.plans import audits, facts, lifecycle, marts, member_reports, members, product_reports, social
+from tillroll.plans import audits, city_reports, facts, lifecycle, marts, member_reports, members, product_reports, social
 from tests.rows import b2b, binding, fiscal_calendar, line, member, product, social as social_row
 
 
@@ -243,3 +243,36 @@ def test_novelty_by_launch_and_store(spark, table_dir):
     assert flags == {0: "n", 1: "y", 2: "n", 3: "n"}
     stores = {(r.store_id, r.novelty_ytd): r.members for r in social.social_sales_ytd_by_store(spark, d).collect()}
     assert stores == {("brand", "y"): 1, ("brand ", "n"): 1, ("outlet", "n"): 1, ("family", "n"): 1, (None, "n"): 1}
+
+
+def test_orders_with_two_cities_repeat_their_lines(spark, table_dir):
+    d = table_dir(
+        fiscal_calendar=fiscal_calendar(),
+        cities=[("Alpha", "Tier 1", "1_core"), ("Beta", "tier 2", None), ("Beta", "Tier 2", "2_growth")],
+        order_headers=[(1, "Alpha", datetime(2023, 3, 1)), (1, "Alpha", datetime(2023, 3, 2)),
+                       (2, "Alpha", datetime(2023, 3, 1)), (2, "Beta", datetime(2023, 3, 5)),
+                       (3, "Gamma ", datetime(2023, 3, 1)), (4, "Alpha", datetime(2024, 2, 21))],
+        order_lines=[line(order_id=i) for i in (1, 2, 3, 4)],
+    )
+    cities = sorted((r.order_id, r.delivery_city) for r in city_reports.order_delivery_cities(spark, d).collect())
+    assert cities == [(1, "Alpha"), (2, "Alpha"), (2, "Beta"), (3, "Gamma ")]
+    fact = sorted((r.delivery_city or "", r.city_type) for r in facts.city_sales_fact(spark, d).collect())
+    assert fact == [("", "4_others"), ("Alpha", "1_core"), ("Alpha", "1_core"), ("Beta", "2_growth"),
+                    ("Beta", "4_others"), ("Gamma ", "4_others")]
+    segments = {(r.delivery_city, r.city_tier, r.city_type) for r in city_reports.city_segments(spark, d).collect()}
+    assert ("Beta", "Tier 4+", "4_others") in segments and ("Beta", "Tier 2", "2_growth") in segments
+    assert ("Gamma ", "Tier 4+", "4_others") in segments
+
+
+def test_mart_novelty_compares_fiscal_years_only(spark, table_dir):
+    d = table_dir(
+        fiscal_calendar=fiscal_calendar(),
+        products=[product(sku_id=10, marketplace_launch=date(2023, 11, 1)),
+                  product(sku_id=11, marketplace_launch=date(2024, 1, 5)),
+                  product(sku_id=12, marketplace_launch=None)],
+        order_lines=[line(order_id=1, sku_id=10, paid_at=datetime(2023, 3, 1, 9)),
+                     line(order_id=2, sku_id=11, paid_at=datetime(2024, 1, 3, 9)),
+                     line(order_id=3, sku_id=12, paid_at=datetime(2024, 1, 3, 9))],
+    )
+    rows = {r.order_id: (r.novelty_fy, r.novelty_ytd) for r in marts.marketplace_member_mart(spark, d).collect()}
+    assert rows == {1: ("y", "n"), 2: ("y", "y"), 3: ("n", "n")}
