@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +36,10 @@ def start(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start ``stream`` with a ``foreachBatch`` writer and a checkpoint."""
+    # One name per state folder: the same job may run for several data folders at once.
+    digest = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:8]
     writer = (
-        stream.writeStream.queryName(name)
+        stream.writeStream.queryName(f"{name}_{digest}")
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(batch_writer)
