@@ -95,20 +95,42 @@ def order_sequence(
     return number_within(orders, [key], [time_col, "order_id"], rank_col)
 
 
+def order_days(history: DataFrame) -> DataFrame:
+    """History reduced to (shopper, order, payment day) with the day's first payment.
+
+    Both the order ranks and the yearly buyers are derived from this one
+    aggregate, so a query that needs both reads the history once (Spark reuses
+    the identical shuffle).
+    """
+    return history.groupBy("shopper_id", "order_id", F.to_date("paid_at").alias("pay_day")).agg(
+        F.min("paid_at").alias("first_paid")
+    )
+
+
 def marketplace_order_sequence(history: DataFrame) -> DataFrame:
     """Rank a member shopper's orders by their earliest qualifying line.
 
     One row per (shopper, order); an order bought by two shoppers is ranked for
     each.  Aggregating lines to orders first keeps the ranking input small.
     """
-    orders = history.groupBy("shopper_id", "order_id").agg(
-        F.min("paid_at").alias("order_time")
+    orders = order_days(history).groupBy("shopper_id", "order_id").agg(
+        F.min("first_paid").alias("order_time")
     )
     return order_sequence(orders, "shopper_id").select(
         "shopper_id", "order_id", "order_time", "order_rank"
     )
 
 
+def annual_history_shoppers(history: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Distinct (shopper, fiscal year) of a marketplace purchase history."""
+    days = order_days(history).select("shopper_id", "pay_day")
+    return (
+        attach_fiscal_period(days, calendar, "pay_day", "fiscal_year")
+        .select("shopper_id", "fiscal_year")
+        .distinct()
+    )
+
+
 def social_payment_filter(settings: ReportSettings):
     """Payment rows that count: social, delivered, not a gift, paid before the run date."""
     cond = (

@@ -24,8 +24,7 @@ def build_registrations(t: SalesTables, settings: ReportSettings) -> DataFrame:
 
 
 def build_annual_member_shoppers(t: SalesTables, settings: ReportSettings) -> DataFrame:
-    history = member_history(t.order_lines, settings)
-    return lc.annual_buyers(history, t.fiscal_calendar, "shopper_id", F.to_date("paid_at"))
+    return lc.annual_history_shoppers(member_history(t.order_lines, settings), t.fiscal_calendar)
 
 
 def build_annual_social_members(t: SalesTables, settings: ReportSettings) -> DataFrame:
@@ -47,22 +46,28 @@ def build_social_order_sequence(t: SalesTables, settings: ReportSettings) -> Dat
 
 
 def build_shopper_months(
-    t: SalesTables, settings: ReportSettings, with_watchlist: bool = False
+    t: SalesTables,
+    settings: ReportSettings,
+    with_watchlist: bool = False,
+    months: DataFrame | None = None,
 ) -> DataFrame:
     """One row per (member shopper, fiscal year, fiscal month) of sale.
 
     Carries registration, the prior-year flag and both life stages (and the
     reseller flag on request).  Marts join this table on all three keys, so a
     hot shopper's lines spread over its months instead of one join key.
+    ``months`` gives the distinct (shopper, year, month) keys when the caller
+    already has them; otherwise they are taken from the member lines.
     """
-    lines = member_sales(t.order_lines, settings).select(
-        "shopper_id", F.to_date("paid_at").alias("_day")
-    )
-    months = (
-        attach_fiscal_period(lines, t.fiscal_calendar, "_day", "sale_year", "sale_month")
-        .select("shopper_id", "sale_year", "sale_month")
-        .distinct()
-    )
+    if months is None:
+        lines = member_sales(t.order_lines, settings).select(
+            "shopper_id", F.to_date("paid_at").alias("_day")
+        )
+        months = (
+            attach_fiscal_period(lines, t.fiscal_calendar, "_day", "sale_year", "sale_month")
+            .select("shopper_id", "sale_year", "sale_month")
+            .distinct()
+        )
     reg = build_registrations(t, settings).withColumnRenamed("shopper_id", "_reg_shopper")
     out = months.join(reg, months["shopper_id"] == reg["_reg_shopper"], "left").drop("_reg_shopper")
     out = lc.flag_prior_year_buyer(out, build_annual_member_shoppers(t, settings), "shopper_id", "sale_year")

@@ -99,7 +99,8 @@ def _enriched_line_keys(t: SalesTables, settings: ReportSettings, lines: DataFra
     keys = _join_ranks(keys, build_marketplace_order_sequence(t, settings))
     keys = attach_delivery_city(keys, delivery_cities(t.order_headers, settings))
     keys = attach_city_segment(keys, t.cities, settings)
-    months = build_shopper_months(t, settings, with_watchlist=True).select(
+    own_months = keys.select("shopper_id", "sale_year", "sale_month").distinct()
+    months = build_shopper_months(t, settings, with_watchlist=True, months=own_months).select(
         "shopper_id", "sale_year", "sale_month", "registered_at", "reg_year", "reg_month",
         "life_stage_fy", "life_stage_ytd", "watchlist_flag",
     )
