@@ -50,18 +50,29 @@ def with_sale_period(
 
 
 def build_product_sales_fact(
-    t: SalesTables, settings: ReportSettings, order_lines: DataFrame | None = None
+    t: SalesTables,
+    settings: ReportSettings,
+    order_lines: DataFrame | None = None,
+    with_product: bool = True,
 ) -> DataFrame:
     """Identified marketplace sales with product, list flags and periods.
 
     A line is repeated once per matching adult-list row and once per matching
     focus window; every repeat counts in the reports built on this fact.
     ``order_lines`` replaces the stored lines (a stream, for example).
+    ``with_product=False`` leaves out the product name and line (NULL), for
+    callers that only total sales: products are unique on the SKU, so that
+    lookup never changes the rows.
     """
     source = t.order_lines if order_lines is None else order_lines
     lines = identified_sales(source, settings)
     fact = with_sale_period(lines, t.fiscal_calendar, settings)
-    fact = attach_product(fact, t.products, ["product_line", "sku_name"])
+    if with_product:
+        fact = attach_product(fact, t.products, ["product_line", "sku_name"])
+    else:
+        fact = fact.withColumn("product_line", F.lit(None).cast("string")).withColumn(
+            "sku_name", F.lit(None).cast("string")
+        )
     fact = flag_adult(fact, t.sku_lists)
     fact = flag_focus(fact, t.sku_lists, "sale_date")
     return fact.select(*PRODUCT_FACT_COLUMNS)

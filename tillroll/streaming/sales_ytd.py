@@ -1,9 +1,9 @@
 """Year-to-date sales totals kept current while order lines stream in.
 
 The stream runs the product sales fact's own filters and lookups on every new
-line (stream-static joins against the fixed calendar, product and list
-tables), so a line matching two list rows counts twice, as in the batch
-report.  The totals live in the streaming state (one row per period); after
+line (stream-static joins against the fixed calendar and list tables), so a
+line matching two list rows counts twice, as in the batch report.  Product
+attributes are not needed for totals and are not looked up.  The totals live in the streaming state (one row per period); after
 every micro-batch the whole small result is written as that batch's
 partition of the totals table, and readers take the newest batch.
 """
@@ -24,7 +24,9 @@ def ytd_totals_stream(
     spark: SparkSession, data_dir: str, settings: ReportSettings, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     lines = stream_table(spark, data_dir, "order_lines", max_files_per_trigger)
-    fact = build_product_sales_fact(SalesTables(spark, data_dir), settings, order_lines=lines)
+    fact = build_product_sales_fact(
+        SalesTables(spark, data_dir), settings, order_lines=lines, with_product=False
+    )
     return (
         fact.where(F.col("period_ytd").isin(*settings.ytd_periods))
         .groupBy("period_ytd")
