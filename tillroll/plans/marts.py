@@ -25,10 +25,12 @@ from tillroll.operators.members import members_with_kids
 from tillroll.operators.products import attach_product, flag_adult, flag_focus, store_novelty, with_price_tier
 from tillroll.operators.sales import member_sales
 from tillroll.plans.facts import with_sale_period
+from tillroll.operators.lifecycle import flag_prior_year_buyer, with_life_stages
+from tillroll.operators.sales import social_member_lines
 from tillroll.plans.lifecycle import (
+    build_annual_social_members,
     build_marketplace_order_sequence,
     build_shopper_months,
-    build_social_member_stages,
     build_social_order_sequence,
 )
 from tillroll.plans.member_reports import attach_shopper_months
@@ -138,17 +140,36 @@ def build_marketplace_member_mart(t: SalesTables, settings: ReportSettings) -> D
     return x.join(k, cond, "left").select(*MARKETPLACE_MART_COLUMNS)
 
 
+SOCIAL_LINE_KEYS = ["order_id", "member_id", "sale_year"]
+
+
 def build_social_member_mart(t: SalesTables, settings: ReportSettings) -> DataFrame:
-    """Social member lines of the current window, fully enriched."""
-    x = build_social_member_stages(t, settings)
+    """Social member lines of the current window, fully enriched.
+
+    As for the marketplace table, the member-year flag and the order ranks are
+    resolved on the distinct (order, member, fiscal year) keys and joined back
+    to the lines in one shuffle.
+    """
+    lines = social_member_lines(t.social_sales, settings, window_only=True)
+    x = attach_fiscal_period(lines, t.fiscal_calendar, "sale_date", "sale_year", "sale_month")
+    x = attach_fiscal_period(x, t.fiscal_calendar, "registered_on", "reg_year", "reg_month")
     x = x.withColumn("period_ytd", ytd_label("sale_date", "sale_year", [settings.social_window]))
     launch_cols = [c for _, c in settings.store_launch_columns]
     x = attach_product(x, t.products, ["product_line", "sku_name", "retail_price", *launch_cols])
     x = flag_focus(flag_adult(x, t.sku_lists), t.sku_lists, "sale_date")
     x = with_price_tier(x, settings)
     x = x.withColumn("novelty_ytd", store_novelty("store_id", settings))
-    x = _join_ranks(x, build_social_order_sequence(t, settings))
-    return x.select(*SOCIAL_MART_COLUMNS)
+
+    keys = x.select(*SOCIAL_LINE_KEYS).distinct()
+    keys = flag_prior_year_buyer(keys, build_annual_social_members(t, settings), "member_id", "sale_year")
+    keys = _join_ranks(keys, build_social_order_sequence(t, settings))
+    k = keys.select(*[F.col(c).alias(f"_k_{c}") if c in SOCIAL_LINE_KEYS else F.col(c) for c in keys.columns])
+    cond = None
+    for c in SOCIAL_LINE_KEYS:
+        part = x[c].eqNullSafe(k[f"_k_{c}"])
+        cond = part if cond is None else cond & part
+    joined = x.join(k, cond, "left")
+    return with_life_stages(joined).select(*SOCIAL_MART_COLUMNS)
 
 
 def marketplace_member_mart(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
