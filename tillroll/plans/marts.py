@@ -7,9 +7,11 @@ exactly as the reports built on these tables expect.
 
 Join layout: fixed lookups (calendar, products, SKU lists, cities) are small
 and broadcast by Spark's size check; the order-keyed joins (ranks, delivery
-cities) share one shuffle on ``order_id``; shopper attributes are joined once
-at (shopper, fiscal year, month) grain, which spreads a hot reseller account
-over its months; member attributes are joined once on ``member_id``.  Adaptive
+cities) share one shuffle on ``order_id``; shopper-month and member
+attributes are first resolved on the distinct (shopper, member, fiscal year,
+month) keys, which are far fewer than the lines, and joined back in one more
+shuffle that spreads a hot reseller account over its months.  Product
+lookups come last, so long product names are never shuffled.  Adaptive
 execution splits any join partition that is still skewed.
 """
 
@@ -84,23 +86,18 @@ def _join_ranks(df: DataFrame, ranks: DataFrame) -> DataFrame:
     return df.join(r, df["order_id"] == r["_r_order"], "left").drop("_r_order")
 
 
-LINE_KEYS = ["order_id", "shopper_id", "member_id", "sale_year", "sale_month"]
+PERSON_KEYS = ["shopper_id", "member_id", "sale_year", "sale_month"]
 
 
-def _enriched_line_keys(t: SalesTables, settings: ReportSettings, lines: DataFrame) -> DataFrame:
-    """Order, shopper and member attributes of each distinct line key.
+def _person_month_attributes(t: SalesTables, settings: ReportSettings, lines: DataFrame) -> DataFrame:
+    """Shopper-month and member attributes of each distinct (shopper, member,
+    fiscal year, fiscal month) of the lines.
 
-    The lines are first reduced to their distinct (order, shopper, member,
-    fiscal year, fiscal month) keys, which are far fewer than the lines; all
-    shuffled lookups (ranks and cities by order, life stages and reseller flag
-    by shopper month, profile by member) are joined to these keys.  A key can
-    get several rows (an order with two cities or two rank rows), which then
-    repeat its lines, as plain left joins of the lines would.
+    That key set is far smaller than the lines (one row per shopper and month
+    of sale), so the shopper- and member-keyed lookups run on it instead of on
+    the lines, and a hot shopper is a handful of rows here.
     """
-    keys = lines.select(*LINE_KEYS).distinct()
-    keys = _join_ranks(keys, build_marketplace_order_sequence(t, settings))
-    keys = attach_delivery_city(keys, delivery_cities(t.order_headers, settings))
-    keys = attach_city_segment(keys, t.cities, settings)
+    keys = lines.select(*PERSON_KEYS).distinct()
     own_months = keys.select("shopper_id", "sale_year", "sale_month").distinct()
     months = build_shopper_months(t, settings, with_watchlist=True, months=own_months).select(
         "shopper_id", "sale_year", "sale_month", "registered_at", "reg_year", "reg_month",
@@ -117,13 +114,28 @@ def _enriched_line_keys(t: SalesTables, settings: ReportSettings, lines: DataFra
 def build_marketplace_member_mart(t: SalesTables, settings: ReportSettings) -> DataFrame:
     """Every qualifying marketplace member line before the cutoff, fully enriched.
 
-    Line-level lookups on small fixed tables (calendar, products, SKU lists)
-    are broadcast and applied where the lines are read; everything keyed by
-    order, shopper or member is resolved on the distinct line keys and joined
-    back in a single shuffle of the lines, spread by order id.
+    The lines are shuffled twice: once on the order id, shared by the two
+    order-keyed lookups (ranks and delivery cities), and once on (shopper,
+    member, fiscal month) to take the attributes resolved on those distinct
+    keys.  Both spread a hot shopper: over its orders, then over its months.
+    Lookups on small fixed tables (products, SKU lists, calendar, cities) are
+    broadcast, and the product ones are applied last so long product names
+    are never shuffled.
     """
-    lines = member_sales(t.order_lines, settings)
-    x = with_sale_period(lines, t.fiscal_calendar, settings)
+    lines = member_sales(t.order_lines, settings).select(
+        "shopper_id", "member_id", "paid_at", "order_id", "units", "list_amount", "sku_id"
+    )
+    base = with_sale_period(lines, t.fiscal_calendar, settings)
+    x = _join_ranks(base, build_marketplace_order_sequence(t, settings))
+    x = attach_delivery_city(x, delivery_cities(t.order_headers, settings))
+    x = attach_city_segment(x, t.cities, settings)
+    people = _person_month_attributes(t, settings, base)
+    p = people.select(*[F.col(c).alias(f"_k_{c}") if c in PERSON_KEYS else F.col(c) for c in people.columns])
+    cond = None
+    for c in PERSON_KEYS:
+        part = x[c].eqNullSafe(p[f"_k_{c}"])
+        cond = part if cond is None else cond & part
+    x = x.join(p, cond, "left")
     x = attach_product(x, t.products, ["product_line", "sku_name", "retail_price", "marketplace_launch"])
     x = flag_focus(flag_adult(x, t.sku_lists), t.sku_lists, "sale_date")
     x = with_price_tier(x, settings)
@@ -131,13 +143,7 @@ def build_marketplace_member_mart(t: SalesTables, settings: ReportSettings) -> D
     x = x.withColumn("novelty_fy", yes_no(F.col("sale_year") == F.col("_launch_year"))).withColumn(
         "novelty_ytd", launched_in("marketplace_launch", settings.novelty_window)
     ).withColumnRenamed("marketplace_launch", "launch_date")
-    keys = _enriched_line_keys(t, settings, x)
-    k = keys.select(*[F.col(c).alias(f"_k_{c}") if c in LINE_KEYS else F.col(c) for c in keys.columns])
-    cond = None
-    for c in LINE_KEYS:
-        part = x[c].eqNullSafe(k[f"_k_{c}"])
-        cond = part if cond is None else cond & part
-    return x.join(k, cond, "left").select(*MARKETPLACE_MART_COLUMNS)
+    return x.select(*MARKETPLACE_MART_COLUMNS)
 
 
 SOCIAL_LINE_KEYS = ["order_id", "member_id", "sale_year"]
@@ -148,17 +154,13 @@ def build_social_member_mart(t: SalesTables, settings: ReportSettings) -> DataFr
 
     As for the marketplace table, the member-year flag and the order ranks are
     resolved on the distinct (order, member, fiscal year) keys and joined back
-    to the lines in one shuffle.
+    to the lines in one shuffle; product and list lookups are broadcast after
+    it.
     """
     lines = social_member_lines(t.social_sales, settings, window_only=True)
     x = attach_fiscal_period(lines, t.fiscal_calendar, "sale_date", "sale_year", "sale_month")
     x = attach_fiscal_period(x, t.fiscal_calendar, "registered_on", "reg_year", "reg_month")
     x = x.withColumn("period_ytd", ytd_label("sale_date", "sale_year", [settings.social_window]))
-    launch_cols = [c for _, c in settings.store_launch_columns]
-    x = attach_product(x, t.products, ["product_line", "sku_name", "retail_price", *launch_cols])
-    x = flag_focus(flag_adult(x, t.sku_lists), t.sku_lists, "sale_date")
-    x = with_price_tier(x, settings)
-    x = x.withColumn("novelty_ytd", store_novelty("store_id", settings))
 
     keys = x.select(*SOCIAL_LINE_KEYS).distinct()
     keys = flag_prior_year_buyer(keys, build_annual_social_members(t, settings), "member_id", "sale_year")
@@ -169,6 +171,11 @@ def build_social_member_mart(t: SalesTables, settings: ReportSettings) -> DataFr
         part = x[c].eqNullSafe(k[f"_k_{c}"])
         cond = part if cond is None else cond & part
     joined = x.join(k, cond, "left")
+    launch_cols = [c for _, c in settings.store_launch_columns]
+    joined = attach_product(joined, t.products, ["product_line", "sku_name", "retail_price", *launch_cols])
+    joined = flag_focus(flag_adult(joined, t.sku_lists), t.sku_lists, "sale_date")
+    joined = with_price_tier(joined, settings)
+    joined = joined.withColumn("novelty_ytd", store_novelty("store_id", settings))
     return with_life_stages(joined).select(*SOCIAL_MART_COLUMNS)
 
 
