@@ -14,8 +14,13 @@ from tillroll.sources.sinks import replace_table
 from tillroll.sources.tables import SalesTables
 
 
-def _fact(spark: SparkSession, data_dir: str, settings: ReportSettings) -> DataFrame:
-    return build_product_sales_fact(SalesTables(spark, data_dir), settings)
+def _fact(
+    spark: SparkSession, data_dir: str, settings: ReportSettings, with_product: bool = True
+) -> DataFrame:
+    """The product sales fact; reports that group by no product column skip
+    the product lookup, which never changes the rows (products are unique on
+    the SKU) but which Spark cannot drop by itself."""
+    return build_product_sales_fact(SalesTables(spark, data_dir), settings, with_product=with_product)
 
 
 def sales_fy_by_line(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
@@ -31,7 +36,7 @@ def sales_ytd_by_line(spark, data_dir, settings: ReportSettings = STANDARD) -> D
 def sales_fy_by_focus_sku(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
     """Full fiscal year sales of each focus SKU, counted only on its focus days."""
     return sales_by(
-        _fact(spark, data_dir, settings), "period_fy", settings.fy_periods, ["sku_id"],
+        _fact(spark, data_dir, settings, with_product=False), "period_fy", settings.fy_periods, ["sku_id"],
         where=F.col("focus_flag") == F.lit("y"),
     )
 
@@ -39,29 +44,29 @@ def sales_fy_by_focus_sku(spark, data_dir, settings: ReportSettings = STANDARD)
 def sales_ytd_by_focus_sku(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
     """Year-to-date sales of each focus SKU, counted only on its focus days."""
     return sales_by(
-        _fact(spark, data_dir, settings), "period_ytd", settings.ytd_periods, ["sku_id"],
+        _fact(spark, data_dir, settings, with_product=False), "period_ytd", settings.ytd_periods, ["sku_id"],
         where=F.col("focus_flag") == F.lit("y"),
     )
 
 
 def sales_fy_by_audience(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
     """Full fiscal year sales split into adult-audience SKUs and others."""
-    return sales_by(_fact(spark, data_dir, settings), "period_fy", settings.fy_periods, ["adult_flag"])
+    return sales_by(_fact(spark, data_dir, settings, with_product=False), "period_fy", settings.fy_periods, ["adult_flag"])
 
 
 def sales_ytd_by_audience(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
     """Year-to-date sales split into adult-audience SKUs and others."""
-    return sales_by(_fact(spark, data_dir, settings), "period_ytd", settings.ytd_periods, ["adult_flag"])
+    return sales_by(_fact(spark, data_dir, settings, with_product=False), "period_ytd", settings.ytd_periods, ["adult_flag"])
 
 
 def sales_fy_total(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
     """Total identified marketplace sales per full fiscal year."""
-    return sales_by(_fact(spark, data_dir, settings), "period_fy", settings.fy_periods, [])
+    return sales_by(_fact(spark, data_dir, settings, with_product=False), "period_fy", settings.fy_periods, [])
 
 
 def sales_ytd_total(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
     """Total identified marketplace sales per year-to-date window."""
-    return sales_by(_fact(spark, data_dir, settings), "period_ytd", settings.ytd_periods, [])
+    return sales_by(_fact(spark, data_dir, settings, with_product=False), "period_ytd", settings.ytd_periods, [])
 
 
 def product_report_specs(settings: ReportSettings) -> list[ReportSpec]:
@@ -106,7 +111,7 @@ def top_skus_by_sales(spark, data_dir, settings: ReportSettings = STANDARD) -> D
     is ranked, so the window holds one row per SKU and period.
     """
     t = SalesTables(spark, data_dir)
-    fact = build_product_sales_fact(t, settings)
+    fact = build_product_sales_fact(t, settings, with_product=False)
     per_sku = (
         fact.where(F.col("period_fy").isin(*settings.fy_periods))
         .groupBy("period_fy", "sku_id")
@@ -132,7 +137,7 @@ def approx_distinct_shoppers_by_period(
     memory do not grow with the number of shoppers; ``relative_sd`` 0.01 keeps
     the estimate well within 5% of the exact count.
     """
-    fact = _fact(spark, data_dir, settings)
+    fact = _fact(spark, data_dir, settings, with_product=False)
     fy = fact.where(F.col("period_fy").isin(*settings.fy_periods)).select(
         F.col("period_fy").alias("period"), "shopper_id"
     )
