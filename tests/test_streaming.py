@@ -19,6 +19,8 @@ from tillroll.streaming.jobs import JobPaths, run_to_end
 def feed(request, tmp_path):
     """A data folder whose tables are folders of part files, filled step by step."""
     source = os.path.join(data_root(), request.param)
+    if not os.path.isdir(source):
+        pytest.skip(f"no {request.param} folder")
     folder = tmp_path / "feed"
     folder.mkdir()
     for name in SCHEMAS:
@@ -42,6 +44,7 @@ def feed(request, tmp_path):
     return str(folder), add, fixed_tables, source
 
 
+@pytest.mark.parametrize("feed", ["sf0.01", "odd"], indirect=True)
 def test_ytd_totals_survive_a_restart(spark, feed, tmp_path):
     folder, add, fixed_tables, source = feed
     fixed_tables("products", "fiscal_calendar", "sku_lists")
@@ -71,6 +74,7 @@ def test_first_payment_takes_earlier_late_rows(spark, feed, tmp_path):
     assert_same_rows(first_payment.read_first_payment(spark, paths.table), lifecycle_sql.SOCIAL_FIRST_PAYMENT, source)
 
 
+@pytest.mark.parametrize("feed", ["sf0.01", "odd"], indirect=True)
 def test_city_totals_restate_when_headers_arrive_late(spark, feed, tmp_path):
     folder, add, fixed_tables, source = feed
     fixed_tables("cities", "fiscal_calendar")
