@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.conftest import data_root
+from tillroll.plans import lifecycle
 from tillroll.operators.ranking import number_within
 
 
@@ -34,33 +39,35 @@ def test_number_within_matches_brute_force_with_hot_key(spark):
             rows.append((f"k{k}", rng.choice([None, 1, 2, 3, 5, 8]), oid))
     rng.shuffle(rows)
     df = spark.createDataFrame(rows, "key string, t int, order_id long")
-    ranked = number_within(df, ["key"], ["t", "order_id"], "rnk", partitions=16)
+    ranked = number_within(df, ["key"], F.expr("t div 10"), ["t", "order_id"], "rnk")
     got = {(r.key, r.order_id): r.rnk for r in ranked.collect()}
     assert got == _expected(rows)
 
 
-def test_hot_key_is_split_across_partitions(spark):
-    df = spark.range(0, 20000).select(F.lit("hot").alias("key"), F.col("id").alias("order_id"),
-                                      (F.col("id") % 97).alias("t"))
-    ranged = df.repartitionByRange(8, "key", "t", "order_id")
-    parts = ranged.select(F.spark_partition_id().alias("p")).distinct().count()
-    assert parts > 1
-    ranked = number_within(df, ["key"], ["t", "order_id"], "rnk", partitions=8)
-    stats = ranked.agg(F.min("rnk"), F.max("rnk"), F.countDistinct("rnk")).first()
-    assert tuple(stats) == (1, 20000, 20000)
+@pytest.mark.parametrize("reuse", ["true", "false"])
+@pytest.mark.parametrize("query,buyer", [
+    (lifecycle.marketplace_order_sequence, "shopper_id"),
+    (lifecycle.social_order_sequence, "member_id"),
+])
+def test_order_ranks_equal_a_plain_row_number(spark, query, buyer, reuse):
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        ranked = query(spark, os.path.join(data_root(), "sf0.1"))
+        plain = F.row_number().over(
+            Window.partitionBy(buyer).orderBy(F.col("order_time").asc_nulls_last(), "order_id")
+        )
+        result = ranked.withColumn("plain", plain).agg(
+            F.count("*").alias("rows"), F.sum((F.col("plain") != F.col("order_rank")).cast("int")).alias("wrong")
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    assert result["rows"] > 1000 and result["wrong"] == 0
 
 
-def test_offsets_read_the_same_range_shuffle(spark):
-    import contextlib
-    import io
-
-    df = spark.range(0, 5000).select((F.col("id") % 3).cast("string").alias("key"),
-                                     F.col("id").alias("order_id"), (F.col("id") % 11).alias("t"))
-    ranked = number_within(df, ["key"], ["t", "order_id"], "rnk", partitions=8)
-    ranked.collect()
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        ranked.explain()
-    plan = buf.getvalue()
-    assert "isFinalPlan=true" in plan
-    assert "ReusedExchange" in plan and "rangepartitioning" in plan
+def test_null_keys_and_times_are_numbered(spark):
+    df = spark.createDataFrame(
+        [(None, 2, 1), (None, None, 2), (None, 1, 3), ("a", None, 4)], "key string, t int, order_id long"
+    )
+    ranked = number_within(df, ["key"], F.col("t"), ["t", "order_id"], "rnk")
+    assert {(r.order_id, r.rnk) for r in ranked.collect()} == {(3, 1), (1, 2), (2, 3), (4, 1)}

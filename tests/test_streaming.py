@@ -3,13 +3,23 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
+from datetime import datetime
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import data_root
 from tests.oracle_support import assert_same_rows
-from tillroll.plans import city_reports_sql, lifecycle_sql, marts_sql, product_reports_sql
+from tillroll.plans import (
+    city_reports_sql,
+    lifecycle_sql,
+    marts_sql,
+    product_reports,
+    product_reports_sql,
+)
+from tillroll.settings import STANDARD
 from tillroll.sources.tables import SCHEMAS, table_path
 from tillroll.streaming import city_sales, first_payment, member_mart, sales_ytd
 from tillroll.streaming.jobs import JobPaths, run_to_end
@@ -130,3 +140,29 @@ def test_member_mart_restates_shoppers_on_late_lines(spark, feed, tmp_path):
     add("order_lines", 2, 3, "updated_at")
     run_to_end(member_mart.start_member_mart(spark, folder, paths, buckets=8, max_files_per_trigger=1))
     assert_same_rows(member_mart.read_member_mart(spark, paths.table), marts_sql.MARKETPLACE_MEMBER_MART, source)
+
+
+def test_member_mart_restates_everyone_on_a_shoppers_other_orders(spark, table_dir, tmp_path):
+    """a and b share order 1; then an earlier order 2 of b arrives and moves b's ranks."""
+    def line(order, shopper, day):
+        paid = datetime(2023, 5, day, 12)
+        return (order, str(order), shopper, 7, 1, "marketplace", paid, 5, 1, Decimal(100),
+                Decimal(100), Decimal(100), "Y", "N", "N", paid)
+
+    folder = table_dir(order_lines=[line(1, "a", 10), line(1, "b", 10)])
+    paths = JobPaths(str(tmp_path / "cp"), str(tmp_path / "out"))
+    run_to_end(member_mart.start_member_mart(spark, folder, paths, buckets=64))
+    late = table_dir(order_lines=[line(2, "b", 3)])
+    # A new file beside the first one, as the stream reads order_lines.parquet*.
+    os.rename(table_path(late, "order_lines"), table_path(late, "order_lines") + ".late")
+    run_to_end(member_mart.start_member_mart(spark, folder, paths, buckets=64))
+    rows = member_mart.read_member_mart(spark, paths.table).collect()
+    ranks = sorted((r.shopper_id, r.order_id, r.order_rank) for r in rows)
+    assert ranks == [("a", 1, 1), ("a", 1, 2), ("b", 1, 1), ("b", 1, 2), ("b", 2, 1)]
+
+
+def test_other_settings_start_afresh(spark, sf0001):
+    raised = replace(STANDARD, price_floor=Decimal(2000))
+    for settings in (STANDARD, raised):
+        streamed = sales_ytd.stream_sales_ytd_total(spark, sf0001, settings).collect()
+        assert streamed == product_reports.sales_ytd_total(spark, sf0001, settings).collect()

@@ -92,7 +92,7 @@ def order_sequence(
     ``orders`` holds one row per (buyer, order).  The numbering is skew-safe
     (see :mod:`tillroll.operators.ranking`).
     """
-    return number_within(orders, [key], [time_col, "order_id"], rank_col)
+    return number_within(orders, [key], F.to_date(time_col), [time_col, "order_id"], rank_col)
 
 
 def order_days(history: DataFrame) -> DataFrame:
@@ -139,9 +139,9 @@ def social_payment_filter(settings: ReportSettings):
         & (F.col("is_gift") == F.lit("N"))
         & F.col("paid_at").isNotNull()
     )
-    if settings.run_date is None:
+    if settings.payment_run_date is None:
         return cond & (F.to_date("paid_at") < F.current_date())
-    return cond & before_day("paid_at", settings.run_date)
+    return cond & before_day("paid_at", settings.payment_run_date)
 
 
 def social_payments(order_lines: DataFrame, b2b_lines: DataFrame, settings: ReportSettings) -> DataFrame:

@@ -19,9 +19,9 @@ def members_with_kids(
     """
     from_relatives = relatives.where(F.col("person_type") == F.lit(2)).select("member_id")
     joined_before = (
-        F.to_date("joined_at") < F.current_date()
-        if settings.run_date is None
-        else F.col("joined_at") < F.lit(settings.run_date).cast("timestamp_ntz")
+        F.col("joined_at") < F.current_date().cast("timestamp_ntz")
+        if settings.member_run_date is None
+        else F.col("joined_at") < F.lit(settings.member_run_date).cast("timestamp_ntz")
     )
     from_members = members.where((F.col("has_kid") == F.lit(1)) & joined_before).select(
         "member_id"

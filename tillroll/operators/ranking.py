@@ -2,19 +2,11 @@
 
 ``row_number() over (partition by key order by ...)`` puts every row of a key
 into one task.  A single reseller account can hold a large share of all
-orders, so that task would carry a large share of the data.  Here the rows are
-range-partitioned on ``(key, order)`` instead: Spark samples the sort keys
-and cuts balanced ranges, splitting a hot key over many partitions.  Each
-partition numbers its own run of every key, and the counts of a key in earlier
-partitions are added as an offset.  Only keys that cross a partition boundary
-have an offset, so the offset table has fewer rows than there are partitions
-and is broadcast with that bound.
-
-Both the numbering and the offsets read the same range shuffle: Spark reuses
-the identical exchange (``spark.sql.exchange.reuse``, on by default), so the
-two branches see the same partition of every row.  Range bounds are fixed
-once per shuffle, so recomputing lost map output after an executor loss puts
-every row in the same partition again.
+orders, so that task would carry a large share of the data.  Here each key is
+split by a coarse part of its order, such as the day: the rows of one (key,
+day) are numbered on their own, and the counts of the key's earlier days are
+added.  Both steps depend on the rows' values alone, so the result is the
+same whatever plan Spark chooses and whichever tasks are run again.
 """
 
 from __future__ import annotations
@@ -23,43 +15,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _order_exprs(order: list[Column | str]) -> list[Column]:
-    return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
-
-
 def number_within(
-    df: DataFrame,
-    keys: list[str],
-    order: list[Column | str],
-    rank_col: str,
-    partitions: int | None = None,
+    df: DataFrame, keys: list[str], split: Column, order: list[str], rank_col: str
 ) -> DataFrame:
-    """Add ``rank_col`` = 1, 2, ... within each key in ``order``.
+    """Add ``rank_col`` = 1, 2, ... within each key, sorted by ``order`` with NULLs last.
 
-    ``order`` must be total within a key (add a unique tie-breaker), so the
-    numbering is deterministic and survives task retries.  String entries sort
-    ascending with NULLs last.
+    ``split`` must never fall while ``order`` rises, NULL being last in both.
+    ``order`` must be total within a key (add a unique tie-breaker), so that the
+    numbering is deterministic.  NULL keys are numbered as one key.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort = [F.col(k).asc_nulls_last() for k in keys] + _order_exprs(order)
-    ranged = df.repartitionByRange(n, *sort).withColumn("_part", F.spark_partition_id())
-    in_part = Window.partitionBy("_part", *keys).orderBy(*_order_exprs(order))
-    local = ranged.withColumn("_local", F.row_number().over(in_part))
-
-    counts = local.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(
+    parts = df.withColumn("_split", split)
+    within = Window.partitionBy(*keys, "_split").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    local = parts.withColumn("_local", F.row_number().over(within))
+    earlier = Window.partitionBy(*keys).orderBy(F.col("_split").asc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
+    # One row per key and split value that occurs, most of them without earlier rows.
     offsets = (
-        counts.withColumn("_offset", F.sum("_n").over(earlier))
-        .where(F.col("_offset") > 0)
-        .select(F.col("_part").alias("_o_part"), *[F.col(k).alias(f"_o_{k}") for k in keys], "_offset")
+        parts.groupBy(*keys, "_split")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_offset", F.sum("_n").over(earlier))
+        .where(F.col("_offset").isNotNull())
+        .select(*[F.col(c).alias(f"_o_{c}") for c in [*keys, "_split"]], "_offset")
+    )
+    match = F.lit(True)
+    for c in [*keys, "_split"]:
+        match = match & local[c].eqNullSafe(offsets[f"_o_{c}"])
+    return (
+        local.join(offsets, match, "left")
+        .withColumn(rank_col, (F.col("_local") + F.coalesce("_offset", F.lit(0))).cast("int"))
+        .drop("_split", "_local", "_offset", "_o__split", *[f"_o_{k}" for k in keys])
     )
-    cond = local["_part"] == offsets["_o_part"]
-    for k in keys:
-        cond = cond & local[k].eqNullSafe(offsets[f"_o_{k}"])
-    joined = local.join(F.broadcast(offsets), cond, "left")
-    return joined.withColumn(
-        rank_col, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")
-    ).drop("_part", "_local", "_o_part", "_offset", *[f"_o_{k}" for k in keys])

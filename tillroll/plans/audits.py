@@ -42,7 +42,7 @@ def unknown_sku_sales(spark, data_dir, settings: ReportSettings = STANDARD) -> D
         F.min("paid_at").alias("first_paid"),
         F.max("paid_at").alias("last_paid"),
     )
-    return sorted_by(out, ["sku_id"])
+    return out
 
 
 def unranked_member_orders(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
@@ -61,7 +61,7 @@ def unranked_member_orders(spark, data_dir, settings: ReportSettings = STANDARD)
         F.count(F.lit(1)).alias("lines"),
         F.sum("list_amount").alias("total_sales"),
     )
-    return sorted_by(out, ["order_id"])
+    return out
 
 
 def social_payment_gaps(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
@@ -75,7 +75,7 @@ def social_payment_gaps(spark, data_dir, settings: ReportSettings = STANDARD) ->
         F.count(F.lit(1)).alias("lines"),
         F.sum("list_amount").alias("total_sales"),
     )
-    return sorted_by(out, ["order_id"])
+    return out
 
 
 def first_vs_repeat_order_sales(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
@@ -199,7 +199,7 @@ def row_multiplication_audit(spark, data_dir, settings: ReportSettings = STANDAR
     out = adult.unionByName(focus).unionByName(cities_per_order).unionByName(city_rows).unionByName(
         shoppers_per_order
     )
-    return sorted_by(out.where(F.col("copies") > 1), ["source", "key"])
+    return out.where(F.col("copies") > 1)
 
 
 def report_consistency_check(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:

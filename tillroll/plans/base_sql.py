@@ -140,11 +140,11 @@ SELECT l.*, CAST(l.paid_at AS DATE) AS sale_date, c.fiscal_year AS sale_year,
 FROM ({MEMBER_LINES}) l LEFT JOIN fiscal_calendar c ON c.cal_date = CAST(l.paid_at AS DATE)
 """
 
-# Member ids with a child, run date 2024-02-21.
+# Member ids with a child, run date today.
 MEMBERS_WITH_KIDS = """
 SELECT member_id FROM member_relatives WHERE person_type = 2
 UNION
-SELECT member_id FROM members WHERE has_kid = 1 AND joined_at < TIMESTAMP '2024-02-21 00:00:00'
+SELECT member_id FROM members WHERE has_kid = 1 AND joined_at < CAST(current_date AS TIMESTAMP)
 """
 
 # Shoppers with any listed order.

@@ -43,10 +43,12 @@ class ReportSettings:
     other_price_bands: tuple[int, int] = (399, 1000)
     # City tiers reported by name; every other tier is grouped as "Tier 4+".
     named_city_tiers: tuple[str, ...] = ("Tier 1", "Tier 2", "Tier 3")
-    # Day the job is taken to run on, for "before today" tests.  None means the
-    # current date; the standard settings pin it to the cutoff so that reruns of
-    # the February 2024 review reproduce.
-    run_date: date | None = date(2024, 2, 21)
+    # Members count as parents by their own mark only if they joined before this day;
+    # None means the current date.
+    member_run_date: date | None = None
+    # Social payments count if made before this day; None means the current date.  The
+    # review pins it to the cutoff so that reruns reproduce.
+    payment_run_date: date | None = date(2024, 2, 21)
     # Channel names in the order feeds.
     marketplace: str = "marketplace"
     social: str = "social"

@@ -119,6 +119,6 @@ def read_city_fy_totals(spark: SparkSession, table: str) -> DataFrame:
 def stream_city_sales_fy(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
     """Bring the streamed city-type totals up to date with both feeds under
     ``data_dir`` and return them."""
-    paths = JobPaths.for_job(spark, "stream_city_sales_fy", data_dir)
+    paths = JobPaths.for_job(spark, "stream_city_sales_fy", data_dir, settings)
     run_to_end(start_city_fy_totals(spark, data_dir, paths, settings))
     return read_city_fy_totals(spark, paths.table)

@@ -67,6 +67,6 @@ def read_first_payment(spark: SparkSession, table: str) -> DataFrame:
 def stream_social_first_payment(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
     """Bring the first-payment table up to date with both feeds under
     ``data_dir`` and return it."""
-    paths = JobPaths.for_job(spark, "stream_social_first_payment", data_dir)
+    paths = JobPaths.for_job(spark, "stream_social_first_payment", data_dir, settings)
     run_to_end(start_first_payment(spark, data_dir, paths, settings))
     return read_first_payment(spark, paths.table)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tillroll.session import state_folder
+from tillroll.settings import ReportSettings
 
 
 @dataclass(frozen=True)
@@ -21,8 +22,9 @@ class JobPaths:
     table: str
 
     @classmethod
-    def for_job(cls, spark: SparkSession, job: str, source: str) -> "JobPaths":
-        root = state_folder(spark, job, source)
+    def for_job(cls, spark: SparkSession, job: str, source: str, settings: ReportSettings) -> "JobPaths":
+        """Paths keyed by the input and the settings, so that runs with others start afresh."""
+        root = state_folder(spark, job, f"{source}\n{settings!r}")
         return cls(checkpoint=f"{root}/checkpoint", table=f"{root}/table")
 
 

@@ -8,8 +8,9 @@ micro-batch
 1. stages its raw lines in the partitions ``shopper_bucket=B/batch_id=N`` of a
    staging table (a replay rewrites the same partitions, so no line is staged
    twice, and later reads of a few buckets prune the rest);
-2. finds the shoppers it affects: its own shoppers, plus the shoppers that
-   share an order with them, because ranks are joined on the order id alone;
+2. finds the shoppers it affects: its own shoppers, whose ranks may change on
+   all their orders, plus everyone else on any of those orders, because ranks
+   are joined on the order id alone;
 3. rebuilds the mart rows of every shopper in the affected shopper buckets
    from the staged lines, with the same builder as the batch mart; and
 4. replaces only those bucket partitions of the mart table.
@@ -55,7 +56,9 @@ def restate_batch(
     staged_path = paths.table + "/_staged_lines"
     mart_path = paths.table + "/mart"
     (
+        # Every part of the mart needs a shopper, so other lines are not staged.
         batch.select(*LINE_COLUMNS)
+        .where(F.col("shopper_id").isNotNull())
         .withColumn("shopper_bucket", shopper_bucket("shopper_id", buckets))
         .withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
@@ -65,12 +68,10 @@ def restate_batch(
     )
     staged = spark.read.schema(STAGED_SCHEMA).parquet(staged_path)
 
-    new = staged.where(F.col("batch_id") == F.lit(batch_id))
-    new_orders = new.select("order_id").distinct()
-    sharing = staged.select("order_id", "shopper_id").join(new_orders, "order_id", "left_semi")
-    touched = new.select("shopper_id").unionByName(sharing.select("shopper_id")).where(
-        F.col("shopper_id").isNotNull()
-    )
+    buyers = staged.where(F.col("batch_id") == F.lit(batch_id)).select("shopper_id").distinct()
+    pairs = staged.select("order_id", "shopper_id")
+    their_orders = pairs.join(buyers, "shopper_id", "left_semi").select("order_id").distinct()
+    touched = pairs.join(their_orders, "order_id", "left_semi")
     touched_buckets = touched.select(shopper_bucket("shopper_id", buckets).alias("shopper_bucket")).distinct()
 
     # Staged lines are partitioned by shopper bucket: this read prunes to the touched ones.
@@ -81,7 +82,6 @@ def restate_batch(
         staged.select("order_id", "shopper_id").join(scope_orders, "order_id", "left_semi")
         .select("shopper_id").distinct()
     )
-    # Every part of the table needs a shopper, so lines without one never matter.
     lines = staged.join(co_shoppers, "shopper_id", "left_semi").drop("shopper_bucket", "batch_id")
     t = SalesTables(spark, data_dir, overrides={"order_lines": lines})
     mart = build_marketplace_member_mart(t, settings).withColumn(
@@ -123,6 +123,6 @@ def read_member_mart(spark: SparkSession, table: str) -> DataFrame:
 def stream_marketplace_member_mart(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
     """Bring the streamed marketplace member table up to date with all lines
     under ``data_dir`` and return it."""
-    paths = JobPaths.for_job(spark, "stream_marketplace_member_mart", data_dir)
+    paths = JobPaths.for_job(spark, "stream_marketplace_member_mart", data_dir, settings)
     run_to_end(start_member_mart(spark, data_dir, paths, settings))
     return read_member_mart(spark, paths.table)

@@ -59,6 +59,6 @@ def read_ytd_totals(spark: SparkSession, table: str) -> DataFrame:
 def stream_sales_ytd_total(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
     """Bring the streamed YTD totals up to date with all lines under
     ``data_dir`` and return them."""
-    paths = JobPaths.for_job(spark, "stream_sales_ytd_total", data_dir)
+    paths = JobPaths.for_job(spark, "stream_sales_ytd_total", data_dir, settings)
     run_to_end(start_ytd_totals(spark, data_dir, paths, settings))
     return read_ytd_totals(spark, paths.table)
