@@ -40,6 +40,39 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+# Bits of a member filter.  It is stored in pieces of 32,768 bits, so its size is at
+# most 4,096 pieces of 4 KB.
+FILTER_BITS = 2**27
+
+
+def with_member_flag(df: DataFrame, keys: list[str], members: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``, which is true for every row whose ``keys`` occur in ``members``.
+
+    The keys of ``members`` are hashed into a bitmap of fixed size, at most 16 MB,
+    that is sent to all tasks; so the rows of ``df`` are not shuffled.  Other
+    rows may be flagged too, the more so the more members there are.
+    """
+    bit = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS)) + 1
+    bitmap = (
+        members.select(bit.alias("_bit"))
+        .groupBy(F.bitmap_bucket_number("_bit").alias("_bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_bits"))
+    )
+    byte = F.hex(F.substring("_bits", F.expr("cast(_at div 8 + 1 as int)"), F.lit(1)))
+    return (
+        df.withColumns({"_bucket": F.bitmap_bucket_number(bit), "_at": F.bitmap_bit_position(bit)})
+        .join(F.broadcast(bitmap), "_bucket", "left")
+        .withColumn(
+            flag,
+            F.coalesce(
+                F.getbit(F.conv(byte, 16, 10).cast("int"), F.expr("cast(_at % 8 as int)")) == 1,
+                F.lit(False),
+            ),
+        )
+        .drop("_bucket", "_at", "_bits")
+    )
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, or a longer name if ``df`` has such a column already."""
     taken = {c.lower() for c in df.columns}

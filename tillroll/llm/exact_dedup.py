@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import read_corpus, settled
+from tillroll.llm.corpus import read_corpus, settled, with_member_flag
 
 # Code points of the normalised text that the second round hashes.
 PREFIX_CHARS = 256
-# Bits of the filter that marks surviving groups.  It is stored in pieces of
-# 32,768 bits, so its size is at most 4,096 pieces of 4 KB.
-FILTER_BITS = 2**27
 
 
 def without_blanks(text: Column) -> Column:
@@ -19,19 +16,6 @@ def without_blanks(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+", "")
 
 
-def _filter_bit(n: Column, head: Column) -> Column:
-    return F.pmod(F.xxhash64(n, head), F.lit(FILTER_BITS)) + 1
-
-
-def _survivor_filter(groups: DataFrame) -> DataFrame:
-    """The groups' keys as a bitmap: ``bucket`` and ``bits``, 16 MB at most."""
-    return (
-        groups.select(_filter_bit(F.col("n"), F.col("head")).alias("bit"))
-        .groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    )
-
-
 def find_exact_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", hash_singles: bool = False
 ) -> DataFrame:
@@ -64,19 +48,7 @@ def find_exact_duplicates(
     lengths = keys.groupBy("n").agg(F.sum("rows").alias("of_length")).where("of_length > 1")
     survivors = keys.join(lengths, "n", "left_semi").where("rows > 1")
 
-    bit = _filter_bit(F.col("n"), F.col("head"))
-    at = F.bitmap_bit_position(bit)
-    byte = F.conv(F.hex(F.substring("bits", F.expr("cast(at div 8 + 1 as int)"), F.lit(1))), 16, 10)
-    marked = (
-        sized.withColumns({"bucket": F.bitmap_bucket_number(bit), "at": at})
-        .join(F.broadcast(_survivor_filter(survivors)), "bucket", "left")
-        .withColumn(
-            "survives",
-            F.coalesce(
-                F.getbit(byte.cast("int"), F.expr("cast(at % 8 as int)")) == 1, F.lit(False)
-            ),
-        )
-    )
+    marked = with_member_flag(sized, ["n", "head"], survivors, "survives")
     wanted = F.lit(True) if hash_singles else F.col("survives")
     hashed = settled(
         marked.select(

@@ -20,14 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.corpus import read_corpus, stored
+from tillroll.llm.corpus import read_corpus, stored, with_member_flag
 from tillroll.llm.words import lowered, mix, shingles
 
 # 64-bit words of the parity sketch that bounds how far two sets differ.
 SKETCH_WORDS = 8
 # Share of a document's n-grams that an unrelated document may hold too (licence
 # lines and the like).  It only steers the choice of segments, never the result.
-SHARED = 0.01
+SHARED = 0.002
 
 
 class Band(NamedTuple):
@@ -58,7 +58,8 @@ def _plan(high: int, low: int, percent: int, documents: float) -> Band:
             if spare >= min(empty + 4 * math.sqrt(empty), limit + 2) or segments == 1:
                 break
             spare += 1
-        chance = math.exp(-mean * (1 - SHARED)) - math.exp(-mean)
+        # Both must hold shared n-grams in the segment and nothing else there.
+        chance = (math.exp(-mean * (1 - SHARED)) - math.exp(-mean)) * math.exp(-mean)
         partners = documents * chance * (segments + relaxed * mean)
         cost = segments + relaxed * mean + partners
         if best is None or cost < best[0]:
@@ -214,9 +215,13 @@ class NgramJoin:
                 out.append(known is not None and set_name(mine) == node_a and both * 100 >= percent * union)
             return pd.Series(out, dtype=bool)
 
+        pairs = stored(pairs, "ngram_join")
+        # Only the texts of documents that are in a pair are shuffled.
+        keys = pairs.select(F.col("key_a").alias("key")).union(pairs.select("key_b"))
+        docs = with_member_flag(self.docs, ["key"], keys, "paired").where("paired").drop("paired")
         return (
-            pairs.join(self.docs.toDF("key_a", "text_a"), "key_a")
-            .join(self.docs.toDF("key_b", "text_b"), "key_b")
+            pairs.join(docs.toDF("key_a", "text_a"), "key_a")
+            .join(docs.toDF("key_b", "text_b"), "key_b")
             .where(reaches("a", "b", "text_a", "text_b"))
             .select("a", "b")
         )
@@ -232,11 +237,18 @@ class NgramJoin:
         nodes = profiles.where("size > 0").groupBy("node").agg(
             F.min("key").alias("key"), F.first("size").alias("size"), F.first("sketch").alias("sketch")
         )
-        rows = stored(self.signature_rows(documents), "ngram_join")
-        shared = rows.groupBy("signature").agg(
-            F.min("node").alias("lead"), F.max("node").alias("top")
-        ).where("lead < top").drop("top")
-        crowded = stored(rows.join(shared, "signature").distinct(), "ngram_join")
+        rows = self.signature_rows(documents)
+        shared = stored(
+            rows.groupBy("signature")
+            .agg(F.min("node").alias("lead"), F.max("node").alias("top"))
+            .where("lead < top")
+            .drop("top"),
+            "ngram_join",
+        )
+        # Most signatures belong to one set alone.  Making them anew and leaving those
+        # out before the join takes less room than keeping and shuffling all of them.
+        likely = with_member_flag(rows, ["signature"], shared, "shared").where("shared").drop("shared")
+        crowded = stored(likely.join(shared, "signature").distinct(), "ngram_join")
 
         # First every node is compared with the leading node of its signatures.
         led = crowded.where("node != lead").select("node", "lead").distinct()
