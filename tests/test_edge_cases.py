@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
 from tillroll.plans import audits, city_reports, facts, lifecycle, marts, member_reports, members, product_reports, social
+from tillroll.settings import STANDARD
 from tests.rows import b2b, binding, fiscal_calendar, line, member, product, social as social_row
 
 
@@ -188,6 +190,7 @@ def test_social_unpaid_orders_rank_last(spark, table_dir):
 
 
 def test_member_profile_labels(spark, table_dir):
+    then = replace(STANDARD, member_run_date=date(2024, 2, 21))
     d = table_dir(
         members=[
             member(member_id=1, gender_code=1, birthday=date(2000, 2, 1), has_kid=1),
@@ -198,7 +201,7 @@ def test_member_profile_labels(spark, table_dir):
         ],
         member_relatives=[(1, 2, None), (1, 2, None), (99, 2, None), (5, 1, None)],
     )
-    prof = {r.member_id: (r.gender, r.age, r.has_kid) for r in members.member_profile(spark, d).collect()}
+    prof = {r.member_id: (r.gender, r.age, r.has_kid) for r in members.member_profile(spark, d, then).collect()}
     assert prof == {
         1: ("m", 24, "y"), 2: ("exception", None, "n"), 3: ("exception", -5, "n"),
         4: ("u", 34, "n"), 5: ("f", 34, "n"),
@@ -276,3 +279,39 @@ def test_mart_novelty_compares_fiscal_years_only(spark, table_dir):
     )
     rows = {r.order_id: (r.novelty_fy, r.novelty_ytd) for r in marts.marketplace_member_mart(spark, d).collect()}
     assert rows == {1: ("y", "n"), 2: ("y", "y"), 3: ("n", "n")}
+
+
+def test_late_joiners_count_as_parents_today_only(spark, table_dir):
+    joined = [(1, 1, None, 1, datetime(2024, 5, 1)), (2, 1, None, 1, datetime(2023, 5, 1)),
+              (3, 1, None, 0, datetime(2023, 5, 1)), (4, 1, None, 1, datetime(2999, 1, 1))]
+    d = table_dir(members=joined, member_relatives=[(9, 2, None), (3, 1, None)])
+    today = {r.member_id for r in members.members_with_kids(spark, d).collect()}
+    assert today == {1, 2, 9}
+    then = replace(STANDARD, member_run_date=date(2024, 2, 21))
+    assert {r.member_id for r in members.members_with_kids(spark, d, then).collect()} == {2, 9}
+    assert {r.member_id: r.has_kid for r in members.member_profile(spark, d).collect()} == {
+        1: "y", 2: "y", 3: "n", 4: "n"
+    }
+
+
+def test_members_of_both_channels(spark, table_dir):
+    d = table_dir(
+        order_lines=[line(order_id=1, member_id=1), line(order_id=1, member_id=1), line(order_id=2, member_id=2)],
+        social_sales=[social_row(order_id=5, member_id=1), social_row(order_id=6, member_id=3)],
+    )
+    rows = {r.member_id: (r.channels, r.marketplace_orders, r.social_orders)
+            for r in members.cross_channel_members(spark, d).collect()}
+    assert rows == {1: ("both", 1, 1), 2: ("marketplace", 1, 0), 3: ("social", 0, 1)}
+
+
+def test_stored_marts_hold_one_copy_after_two_runs(spark, table_dir):
+    d = table_dir(
+        fiscal_calendar=fiscal_calendar(),
+        order_lines=[line(order_id=1, paid_at=datetime(2023, 3, 1, 9)), line(order_id=2, paid_at=datetime(2023, 3, 2, 9))],
+        social_sales=[social_row(member_id=1)],
+    )
+    for _ in range(2):
+        counts = {(r.mart, r.mart_rows, r.orders) for r in marts.stored_member_marts(spark, d).collect()}
+        assert counts == {("marketplace", 2, 2), ("social", 1, 1)}
+    assert len(spark.table("marketplace_member_mart").columns) == 35
+    assert len(spark.table("social_member_mart").columns) == 22

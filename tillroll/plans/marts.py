@@ -201,3 +201,25 @@ def rebuild_social_member_mart(
 ) -> DataFrame:
     """Replace the stored social mart."""
     return replace_table(social_member_mart(spark, data_dir, settings), table)
+
+
+def stored_member_marts(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
+    """Rebuild and store both member marts, then count each stored table by fiscal month.
+
+    The tables are replaced, not appended to, so a second run leaves one copy.  Days
+    missing from the calendar form a group without year and month.
+    """
+    stored = [
+        ("marketplace", "shopper_id", rebuild_marketplace_member_mart(spark, data_dir, settings=settings)),
+        ("social", "member_id", rebuild_social_member_mart(spark, data_dir, settings=settings)),
+    ]
+    counts = [
+        table.groupBy(F.lit(mart).alias("mart"), "sale_year", "sale_month").agg(
+            F.count(F.lit(1)).alias("mart_rows"),
+            F.countDistinct("order_id").alias("orders"),
+            F.countDistinct(buyer).alias("buyers"),
+            F.sum("list_amount").alias("total_sales"),
+        )
+        for mart, buyer, table in stored
+    ]
+    return counts[0].unionByName(counts[1])

@@ -90,3 +90,17 @@ LEFT JOIN (SELECT sku_id, start_date, end_date FROM sku_lists WHERE list_name =
        ON f.sku_id = CAST(x.sku_id AS VARCHAR) AND f.start_date <= x.sale_date AND f.end_date >= x.sale_date
 LEFT JOIN ({SOCIAL_ORDER_SEQUENCE}) r ON r.order_id = x.order_id
 """
+
+# Both marts counted by fiscal month.
+STORED_MEMBER_MARTS = " UNION ALL ".join(
+    f"""
+SELECT '{mart}' AS mart, sale_year, sale_month, COUNT(*) AS mart_rows,
+       COUNT(DISTINCT order_id) AS orders, COUNT(DISTINCT {buyer}) AS buyers,
+       SUM(list_amount) AS total_sales
+FROM ({rows}) m GROUP BY sale_year, sale_month
+"""
+    for mart, buyer, rows in [
+        ("marketplace", "shopper_id", MARKETPLACE_MEMBER_MART),
+        ("social", "member_id", SOCIAL_MEMBER_MART),
+    ]
+)
