@@ -206,7 +206,7 @@ def test_member_profile_labels(spark, table_dir):
         1: ("m", 24, "y"), 2: ("exception", None, "n"), 3: ("exception", -5, "n"),
         4: ("u", 34, "n"), 5: ("f", 34, "n"),
     }
-    assert _ids(members.members_with_kids(spark, d), "member_id") == [1, 99]
+    assert _ids(members.members_with_kids(spark, d, then), "member_id") == [1, 99]
 
 
 def test_watchlist_flags_every_line_of_a_listed_shopper(spark, table_dir):
