@@ -22,6 +22,7 @@ from tillroll.plans import (
 from tillroll.settings import STANDARD
 from tillroll.sources.tables import SCHEMAS, table_path
 from tillroll.streaming import city_sales, first_payment, member_mart, sales_ytd
+from tillroll.streaming.batches import BatchTable, summed
 from tillroll.streaming.jobs import JobPaths, run_to_end
 
 
@@ -103,29 +104,25 @@ def test_city_totals_restate_when_headers_arrive_late(spark, feed, tmp_path):
     )
 
 
-def test_state_function_restates_an_order():
-    import pandas as pd
+def test_batch_table_keeps_few_folders_and_replays_change_nothing(spark, tmp_path):
+    path = str(tmp_path / "table")
 
-    from tillroll.streaming.order_state import restate_order
+    def table():
+        return BatchTable(spark, path, "k string, n bigint", summed(["k"], {"n": "bigint"}))
 
-    class State:
-        exists = False
-        get = None
+    def rows(batch_id):
+        return spark.range(1).selectExpr(f"'k{batch_id % 2}' k", f"cast({batch_id} as bigint) n")
 
-        def update(self, value):
-            self.exists, self.get = True, value
-
-    state = State()
-    line = pd.DataFrame({"kind": ["line", "line"], "period_fy": ["2023_fy", "2023_fy"],
-                         "cents": [100, 250], "city": [None, None]})
-    out = next(restate_order((1,), iter([line]), state))
-    assert out.values.tolist() == [["2023_fy", None, 350, 1]]
-    header = pd.DataFrame({"kind": ["header", "header"], "period_fy": [None, None],
-                           "cents": [None, None], "city": ["A", "B"]})
-    out = next(restate_order((1,), iter([header]), state))
-    assert sorted(map(tuple, out.values.tolist()), key=str) == sorted(
-        [("2023_fy", None, -350, -1), ("2023_fy", "A", 350, 1), ("2023_fy", "B", 350, 1)], key=str
-    )
+    running = table()
+    assert running.current().count() == 0
+    for batch_id in range(12):
+        running.add(rows(batch_id), batch_id)
+        assert len(os.listdir(path)) <= 2 * (batch_id + 2).bit_length()
+    expected = [("k0", 0 + 2 + 4 + 6 + 8 + 10), ("k1", 1 + 3 + 5 + 7 + 9 + 11)]
+    assert sorted(map(tuple, running.current().collect())) == expected
+    # The last batch again, as after a restart.
+    table().add(rows(11), 11)
+    assert sorted(map(tuple, table().current().collect())) == expected
 
 
 @pytest.mark.parametrize("feed", ["sf0.001"], indirect=True)

@@ -2,22 +2,18 @@
 order headers both stream in.
 
 A line's city comes from its order's headers, which may arrive before or after
-the line, and a late header can add a second city.  The job therefore keeps a
-small state per order (its sales per fiscal year and its delivery cities) and,
-whenever an order changes, emits the change of its contribution: the old
-(period, city) amounts retracted and the new ones added.  The deltas are mapped
-to city types with the fixed city table and summed per (period, city type) in
-the streaming state, so the totals are restated exactly when an order moves
-city, without recomputing any other order.  Amounts travel as whole cents so
-the sums stay exact.
+the line, and a late header can add a second city.  The job therefore keeps two
+narrow tables, each order's sales per fiscal year and its delivery cities.  For
+the orders that a micro-batch touches, it takes back what they added to the
+totals so far and adds what they add now, so the totals are restated exactly
+when an order moves city, without recomputing any other order.  Amounts travel
+as whole cents so the sums stay exact.
 """
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillroll.functions.dates import before_day
 from tillroll.functions.labels import fy_label
@@ -27,18 +23,10 @@ from tillroll.operators.reports import sorted_by
 from tillroll.operators.sales import qualifying_sales
 from tillroll.settings import STANDARD, ReportSettings
 from tillroll.sources.tables import SalesTables, stream_table
-from tillroll.streaming import order_state
-from tillroll.streaming.jobs import JobPaths, latest_batch, run_to_end, start, write_batch_partition
+from tillroll.streaming.batches import BatchTable, summed
+from tillroll.streaming.jobs import JobPaths, run_to_end, start
 
-# Ship the state function by value: workers need not have this package installed.
-cloudpickle.register_pickle_by_value(order_state)
-
-EVENT_SCHEMA = "order_id bigint, kind string, period_fy string, cents bigint, city string"
-STATE_SCHEMA = (
-    "periods array<string>, cents array<bigint>, cities array<string>, "
-    "null_city boolean, has_header boolean"
-)
-DELTA_SCHEMA = "period_fy string, delivery_city string, cents bigint, contributions bigint"
+AMOUNTS = {"cents": "bigint", "lines": "bigint"}
 
 
 def order_events(
@@ -73,19 +61,28 @@ def order_events(
     return line_events.unionByName(header_events)
 
 
-def city_fy_totals_stream(
-    spark: SparkSession, data_dir: str, settings: ReportSettings, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    events = order_events(spark, data_dir, settings, max_files_per_trigger)
-    deltas = events.groupBy("order_id").applyInPandasWithState(
-        order_state.restate_order, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    seg = SalesTables(spark, data_dir).cities.select(F.col("city").alias("_seg_city"), "city_type")
-    typed = deltas.join(seg, deltas["delivery_city"] == seg["_seg_city"], "left").withColumn(
-        "city_type", F.coalesce(F.col("city_type"), F.lit(OTHER_TYPE))
-    )
-    return typed.groupBy("period_fy", "city_type").agg(
-        F.sum("cents").alias("cents"), F.sum("contributions").alias("contributions")
+def order_sales_table(spark: SparkSession, table: str) -> BatchTable:
+    """Each order's cents and number of lines per fiscal year."""
+    schema = "order_id bigint, period_fy string, cents bigint, lines bigint"
+    return BatchTable(spark, f"{table}/order_sales", schema, summed(["order_id", "period_fy"], AMOUNTS))
+
+
+def order_cities_table(spark: SparkSession, table: str) -> BatchTable:
+    """Each order's delivery cities; a header without a city counts as one."""
+    return BatchTable(spark, f"{table}/order_cities", "order_id bigint, city string", DataFrame.distinct)
+
+
+def totals_table(spark: SparkSession, table: str) -> BatchTable:
+    schema = "period_fy string, city_type string, cents bigint, lines bigint"
+    return BatchTable(spark, f"{table}/totals", schema, summed(["period_fy", "city_type"], AMOUNTS))
+
+
+def sales_by_city_type(sales: DataFrame, cities: DataFrame, segments: DataFrame) -> DataFrame:
+    """Order sales in each of the order's cities; orders without a header have no city."""
+    segments = segments.select(F.col("city").alias("_seg_city"), "city_type")
+    placed = sales.join(cities, "order_id", "left")
+    return placed.join(segments, placed["city"] == segments["_seg_city"], "left").select(
+        "period_fy", F.coalesce("city_type", F.lit(OTHER_TYPE)).alias("city_type"), "cents", "lines"
     )
 
 
@@ -97,23 +94,44 @@ def start_city_fy_totals(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the job; every micro-batch writes the current totals to ``paths.table``."""
-    totals = city_fy_totals_stream(spark, data_dir, settings, max_files_per_trigger)
+    """Start the job; every micro-batch brings the tables under ``paths.table`` up to date."""
+    order_sales = order_sales_table(spark, paths.table)
+    order_cities = order_cities_table(spark, paths.table)
+    totals = totals_table(spark, paths.table)
+    segments = SalesTables(spark, data_dir).cities
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        current = batch.where(F.col("contributions") > 0).select(
-            "period_fy",
-            "city_type",
-            (F.col("cents").cast("decimal(38,0)") / F.lit(100)).cast("decimal(28,2)").alias("total_sales"),
-        )
-        write_batch_partition(current.coalesce(1), paths.table, batch_id)
+        events = batch.persist()
+        try:
+            sales = events.where("kind = 'line'").select(
+                "order_id", "period_fy", "cents", F.lit(1).cast("bigint").alias("lines")
+            )
+            cities = events.where("kind = 'header'").select("order_id", "city")
+            touched = events.select("order_id").distinct()
+            old_sales = order_sales.before(batch_id).join(touched, "order_id", "left_semi")
+            old_cities = order_cities.before(batch_id).join(touched, "order_id", "left_semi").distinct()
+            taken_back = sales_by_city_type(old_sales, old_cities, segments).withColumns(
+                {name: -F.col(name) for name in AMOUNTS}
+            )
+            added = sales_by_city_type(
+                old_sales.unionByName(sales), old_cities.unionByName(cities).distinct(), segments
+            )
+            totals.add(taken_back.unionByName(added), batch_id)
+            order_sales.add(sales, batch_id)
+            order_cities.add(cities, batch_id)
+        finally:
+            events.unpersist()
 
-    return start(totals, "city_sales_fy", paths.checkpoint, "complete", write, available_now)
+    events = order_events(spark, data_dir, settings, max_files_per_trigger)
+    return start(events, "city_sales_fy", paths.checkpoint, "append", write, available_now)
 
 
 def read_city_fy_totals(spark: SparkSession, table: str) -> DataFrame:
-    totals = latest_batch(spark, table, "period_fy string, city_type string, total_sales decimal(28,2)")
-    return sorted_by(totals.select("period_fy", "city_type", "total_sales"), ["period_fy", "city_type"])
+    totals = totals_table(spark, table).current().where("lines > 0")
+    amount = (F.col("cents").cast("decimal(38,0)") / F.lit(100)).cast("decimal(28,2)")
+    return sorted_by(
+        totals.select("period_fy", "city_type", amount.alias("total_sales")), ["period_fy", "city_type"]
+    )
 
 
 def stream_city_sales_fy(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:

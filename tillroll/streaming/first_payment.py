@@ -1,22 +1,19 @@
 """Each social order's first payment, maintained while both payment feeds stream in.
 
 Each micro-batch reduces its counting payment rows to one minimum per order
-and writes them as its own partition (``batch_id=N``) of the result table.
-The table is read as the minimum per order over all partitions, so a later
-row with an earlier time replaces the value on read (a merge-on-read upsert).
-A replayed micro-batch rewrites only its own partition, so nothing is counted
-twice, and no batch ever rewrites data of another.
+and adds them to the result table, which takes the minimum again as it merges
+batches.  A later row with an earlier time so replaces the value.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tillroll.operators.lifecycle import social_payments
 from tillroll.settings import STANDARD, ReportSettings
 from tillroll.sources.tables import stream_table
+from tillroll.streaming.batches import BatchTable
 from tillroll.streaming.jobs import JobPaths, run_to_end, start
 
 
@@ -30,6 +27,13 @@ def payment_stream(
     )
 
 
+def first_payment_table(spark: SparkSession, table: str) -> BatchTable:
+    return BatchTable(
+        spark, table, "order_id bigint, first_paid_at timestamp_ntz",
+        lambda rows: rows.groupBy("order_id").agg(F.min("first_paid_at").alias("first_paid_at")),
+    )
+
+
 def start_first_payment(
     spark: SparkSession,
     data_dir: str,
@@ -39,29 +43,16 @@ def start_first_payment(
     available_now: bool = True,
 ):
     """Start the job; every micro-batch upserts into ``paths.table``."""
-    payments = payment_stream(spark, data_dir, settings, max_files_per_trigger)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.groupBy("order_id")
-            .agg(F.min("paid_at").alias("first_paid_at"))
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(paths.table)
-        )
-
-    return start(payments, "social_first_payment", paths.checkpoint, "append", write, available_now)
+    payments = payment_stream(spark, data_dir, settings, max_files_per_trigger).select(
+        "order_id", F.col("paid_at").alias("first_paid_at")
+    )
+    table = first_payment_table(spark, paths.table)
+    return start(payments, "social_first_payment", paths.checkpoint, "append", table.add, available_now)
 
 
 def read_first_payment(spark: SparkSession, table: str) -> DataFrame:
-    """Current first payment per order: the minimum over all upserts."""
-    try:
-        changes = spark.read.parquet(table)
-    except AnalysisException:
-        return spark.createDataFrame([], "order_id bigint, first_paid_at timestamp_ntz")
-    return changes.groupBy("order_id").agg(F.min("first_paid_at").alias("first_paid_at"))
+    """Current first payment per order."""
+    return first_payment_table(spark, table).current()
 
 
 def stream_social_first_payment(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:

@@ -6,9 +6,7 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from tillroll.session import state_folder
 from tillroll.settings import ReportSettings
@@ -59,28 +57,3 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
-
-
-def write_batch_partition(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows as partition ``batch_id=N`` of ``table``.
-
-    Only that batch's partition is ever replaced, and only by a replay of the
-    same batch, so earlier output is never removed.
-    """
-    (
-        df.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*(partition_by or []), "batch_id")
-        .parquet(table)
-    )
-
-
-def latest_batch(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """Rows of the newest micro-batch partition of ``table`` (empty when none)."""
-    try:
-        rows = spark.read.parquet(table)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    newest = rows.agg(F.max("batch_id").alias("_newest"))
-    return rows.join(newest, rows["batch_id"] == newest["_newest"], "left_semi").drop("batch_id")

@@ -3,9 +3,8 @@
 The stream runs the product sales fact's own filters and lookups on every new
 line (stream-static joins against the fixed calendar and list tables), so a
 line matching two list rows counts twice, as in the batch report.  Product
-attributes are not needed for totals and are not looked up.  The totals live in the streaming state (one row per period); after
-every micro-batch the whole small result is written as that batch's
-partition of the totals table, and readers take the newest batch.
+attributes are not needed for totals and are not looked up.  Every micro-batch
+adds its sums, one row per period, to the totals table.
 """
 
 from __future__ import annotations
@@ -17,20 +16,26 @@ from tillroll.operators.reports import sorted_by
 from tillroll.plans.facts import build_product_sales_fact
 from tillroll.settings import STANDARD, ReportSettings
 from tillroll.sources.tables import SalesTables, stream_table
-from tillroll.streaming.jobs import JobPaths, latest_batch, run_to_end, start, write_batch_partition
+from tillroll.streaming.batches import BatchTable, summed
+from tillroll.streaming.jobs import JobPaths, run_to_end, start
 
 
-def ytd_totals_stream(
+def ytd_lines_stream(
     spark: SparkSession, data_dir: str, settings: ReportSettings, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     lines = stream_table(spark, data_dir, "order_lines", max_files_per_trigger)
     fact = build_product_sales_fact(
         SalesTables(spark, data_dir), settings, order_lines=lines, with_product=False
     )
-    return (
-        fact.where(F.col("period_ytd").isin(*settings.ytd_periods))
-        .groupBy("period_ytd")
-        .agg(F.sum("list_amount").alias("total_sales"))
+    return fact.where(F.col("period_ytd").isin(*settings.ytd_periods)).select(
+        "period_ytd", F.col("list_amount").alias("total_sales")
+    )
+
+
+def totals_table(spark: SparkSession, table: str) -> BatchTable:
+    return BatchTable(
+        spark, table, "period_ytd string, total_sales decimal(28,2)",
+        summed(["period_ytd"], {"total_sales": "decimal(28,2)"}),
     )
 
 
@@ -42,18 +47,14 @@ def start_ytd_totals(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the job; every micro-batch writes the current totals to ``paths.table``."""
-    totals = ytd_totals_stream(spark, data_dir, settings, max_files_per_trigger)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch.coalesce(1), paths.table, batch_id)
-
-    return start(totals, "sales_ytd_totals", paths.checkpoint, "complete", write, available_now)
+    """Start the job; every micro-batch adds its sums to ``paths.table``."""
+    lines = ytd_lines_stream(spark, data_dir, settings, max_files_per_trigger)
+    totals = totals_table(spark, paths.table)
+    return start(lines, "sales_ytd_totals", paths.checkpoint, "append", totals.add, available_now)
 
 
 def read_ytd_totals(spark: SparkSession, table: str) -> DataFrame:
-    totals = latest_batch(spark, table, "period_ytd string, total_sales decimal(28,2)")
-    return sorted_by(totals.select("period_ytd", "total_sales"), ["period_ytd"])
+    return sorted_by(totals_table(spark, table).current(), ["period_ytd"])
 
 
 def stream_sales_ytd_total(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
