@@ -9,6 +9,8 @@ from tillroll.llm.corpus import read_corpus, settled, with_member_flag
 
 # Code points of the normalised text that the second round hashes.
 PREFIX_CHARS = 256
+# A group is common if it holds at least one row in so many; there are never more such groups.
+COMMON_GROUPS = 1000
 
 
 def without_blanks(text: Column) -> Column:
@@ -68,7 +70,16 @@ def find_exact_duplicates(
         .where("group_size > 1")
         .select("text_sha256", F.col("best.key").alias("keep_id"), "group_size")
     )
-    return hashed.join(groups, "text_sha256", "left").select(
+    # Copies of a common text stay where they are, and rows without a partner aren't joined.
+    copies = hashed.where("survives")
+    common = F.broadcast(groups.where(F.col("group_size") * COMMON_GROUPS >= hashed.count()))
+    others = copies.join(common, "text_sha256", "left_anti").join(groups, "text_sha256", "left")
+    placed = (
+        copies.join(common, "text_sha256")
+        .unionByName(others)
+        .unionByName(hashed.where("not survives"), allowMissingColumns=True)
+    )
+    return placed.select(
         F.col("key").alias(key),
         F.when(F.col("group_size").isNull(), F.col("key")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
