@@ -181,13 +181,20 @@ def test_ids_equal_the_tokenizers_library():
 
     folder = os.path.dirname(packing.vocabulary_path())
     other = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    other.encode_special_tokens = True
-    with open(packing.vocabulary_path(), "rb") as file:
-        encoder = packing.load_tokenizer(file.read())
+    encode = packing.load_encoder(*packing.read_vocabulary(packing.vocabulary_path()))
     points = [c for c in range(0x3100) if not 0xD800 <= c < 0xE000]
     texts = ["<|endoftext|> it's  a\n\n test ", "".join(map(chr, points)), *(f"a {chr(c)} b{chr(c)}{chr(c)}" for c in points)]
+    texts += ["a<|endoftext|><|endoftext|> b", "a" + " " * 1_200_000 + "b", "\n" * 1_200_000, " \u3000" * 49_999 + "x"]
     for text, found in zip(texts, other.encode_batch(texts, add_special_tokens=False)):
-        assert encoder.encode_ordinary(text) == found.ids, ascii(text[:9])
+        assert encode(text) == found.ids, ascii(text[:9])
+
+
+def test_packing_takes_end_marks_and_long_blanks(spark):
+    """Made-up texts: one holds an end mark, the other more blanks than tiktoken takes."""
+    docs = documents(spark, [(1, "a<|endoftext|> b", None), (2, " " * 1_200_000, None)])
+    pieces = packing.pack_documents(docs, packing.vocabulary_path()).collect()
+    assert [np.frombuffer(p.ids, dtype="<u4").tolist() for p in pieces if p.doc_id == 1] == [[64, 50256, 275, 0]]
+    assert sum(p.length for p in pieces if p.doc_id == 2) == next(p.doc_tokens for p in pieces if p.doc_id == 2)
 
 
 def test_mixing_meets_targets(spark, odd, empty):

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -19,6 +22,8 @@ from tillroll.llm.corpus import read_corpus
 SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# tiktoken fails on a run of about a million blanks; runs from this length on are kept from it.
+LONG_BLANKS = 100_000
 # A rest of at most this share of the capacity is not cut again.
 LEAST_SHARE = 1 / 24
 PIECES = (
@@ -98,6 +103,40 @@ def load_tokenizer(ranks: bytes):
     )
 
 
+def load_encoder(ranks: bytes, definition: bytes) -> Callable[[str], list[int]]:
+    """A function that gives a text's ids as the tokenizers library does by default.
+
+    ``definition`` is the vocabulary in that library's JSON format.  tiktoken finds
+    the same ids in less time, but it doesn't know the added tokens, such as
+    ``<|endoftext|>``, and fails on very long runs of blanks.  Texts that hold
+    either are encoded with the tokenizers library itself.
+    """
+    quick = load_tokenizer(ranks)
+    added = [token["content"] for token in json.loads(definition)["added_tokens"]]
+
+    @cache
+    def complete():
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_buffer(definition)
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added) or (
+            len(text) >= LONG_BLANKS
+            and any(m.end() - m.start() >= LONG_BLANKS for m in re.finditer(r"\s+", text))
+        ):
+            return complete().encode(text, add_special_tokens=False).ids
+        return quick.encode_ordinary(text)
+
+    return encode
+
+
+def read_vocabulary(path: str) -> tuple[bytes, bytes]:
+    """A rank file, and the JSON definition of the same name beside it."""
+    with open(path, "rb") as ranks, open(f"{os.path.splitext(path)[0]}.json", "rb") as definition:
+        return ranks.read(), definition.read()
+
+
 def pack_documents(
     docs: DataFrame,
     vocabulary: str,
@@ -108,8 +147,8 @@ def pack_documents(
 ) -> DataFrame:
     """Tokenise the documents and pack them into sequences of ``capacity`` tokens.
 
-    ``vocabulary`` is the path of a rank file of a byte-level vocabulary, read
-    where the job is started.  Each document's ids are followed by ``end_id``, so
+    ``vocabulary`` is the path of a rank file of a byte-level vocabulary, with its
+    JSON definition beside it; both are read where the job is started.  Each document's ids are followed by ``end_id``, so
     a null or empty text is one token.  Documents are cut into pieces of a k-th
     part of a sequence; each worker fills its own bins with k pieces of class k
     and at its end puts the pieces of unfilled bins together.  Nothing is
@@ -122,12 +161,11 @@ def pack_documents(
     unique, with gaps between workers.  Rows with null or repeated keys are
     packed like any other.
     """
-    with open(vocabulary, "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    files = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
     kind = docs.schema[key].dataType.simpleString()
 
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load_tokenizer(ranks.value)
+        encode = load_encoder(*files.value)
         packer = Packer(capacity, TaskContext.get().partitionId() << 40)
         names = ["key", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
@@ -138,7 +176,7 @@ def pack_documents(
         for frame in frames:
             rows: list[tuple] = []
             for name, body in zip(frame["key"].tolist(), frame["text"].tolist()):
-                ids = np.array([*encoder.encode_ordinary(body or ""), end_id], dtype="<u4")
+                ids = np.array([*encode(body or ""), end_id], dtype="<u4")
                 name = None if name is pd.NA or name != name else name
                 for start, length, parts in cut(len(ids), capacity):
                     piece = (name, start, length, ids[start : start + length].tobytes(), len(ids))
