@@ -154,6 +154,25 @@ def test_likeness_follows_weighted_jaccard(spark):
     assert abs(mean - sum(similarity) / len(similarity)) < 0.03
 
 
+def test_likeness_of_single_pairs_is_close(spark):
+    """Also where words are repeated; 0.2 is more than four standard errors."""
+    rng = random.Random(8)
+    rows, similarity = [], {}
+    for i in range(0, 400, 2):
+        a = {f"{words(rng, 1)}{i}{k}": rng.choice([1, 1, 2, 3, 4, 9]) for k in range(60)}
+        b = {w + "!" * (k < 8): n + (k % 9 == 0) for k, (w, n) in enumerate(a.items())}
+        rows += [(i + j, " ".join(w for w, n in text.items() for _ in range(n)), None) for j, text in enumerate((a, b))]
+        weights = [(a.get(w, 0).bit_length(), b.get(w, 0).bit_length()) for w in {*a, *b}]
+        similarity[i] = sum(map(min, weights)) / sum(map(max, weights))
+    prints = fingerprints.fingerprint(documents(spark, rows))
+    other = prints.select((F.col("doc_id") - 1).alias("doc_id"), F.col("fingerprint").alias("other"))
+    found = prints.where("doc_id % 2 = 0").join(other, "doc_id").select(
+        "doc_id", fingerprints.likeness(F.col("fingerprint"), F.col("other")).alias("likeness")
+    )
+    errors = [r.likeness - similarity[r.doc_id] for r in found.collect()]
+    assert len(errors) == 200 and max(map(abs, errors)) < 0.2 and abs(sum(errors) / 200) < 0.015
+
+
 def test_packing_keeps_every_token(spark, odd, empty):
     path = packing.vocabulary_path()
     pieces = packing.pack_documents(documents(spark, odd), path, capacity=64).collect()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Samples in a fingerprint.  The share of equal samples in two fingerprints estimates
 # the generalised Jaccard similarity of their texts with a standard error of at most
 # 0.5 / sqrt(SAMPLES).
-SAMPLES = 16
+SAMPLES = 128
 # Hexadecimal digits per sample; unlike samples agree once in 16**DIGITS.
 DIGITS = 6
 # A word's weight is 1 plus the number of times its count can be halved, up to this.
@@ -16,53 +16,40 @@ DOUBLINGS = 20
 
 
 def weighted_terms(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, term, log_weight) for each distinct word of each text.
+    """(key, unit): as many units for each distinct word of a text as its weight.
 
-    A term is a word's hash, and its weight grows with the logarithm of its
-    count.  The hashes of a text are sorted, so that a word that occurs 2**k
-    times is found again 2**k - 1 places on; nothing has to be shuffled to count.
+    A word's first, second, fourth, eighth ... occurrence makes a unit, so its
+    weight grows with the logarithm of its count.  The hashes of a text are
+    sorted, so that looking back in steps of powers of two tells which
+    occurrence a hash is; nothing has to be shuffled to count.
     """
     words = F.split(F.coalesce(F.col(text), F.lit("")), "[\\x20\\x09-\\x0D]+")
     hashed = docs.select(
         F.col(key).alias("key"),
         F.sort_array(F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w))).alias("terms"),
     )
-    here = hashed.select("key", "terms", F.posexplode("terms").alias("at", "term"))
-    weight = F.lit(DOUBLINGS + 1)
-    for k in range(DOUBLINGS, 0, -1):
-        again = F.get("terms", F.col("at") + F.lit(2**k - 1)).eqNullSafe(F.col("term"))
-        weight = F.when(again, weight).otherwise(F.lit(k))
-    first = (F.col("at") == 0) | (F.get("terms", F.col("at") - 1) != F.col("term"))
-    return here.where(first).select(
-        "key", "term", F.ln(weight.cast("double")).alias("log_weight")
-    )
 
+    def unit(term: Column, at: Column) -> Column:
+        def same(back: int) -> Column:
+            return F.get("terms", at - F.lit(back)).eqNullSafe(term)
+
+        found = F.when(~same(1), term)
+        for k in range(1, DOUBLINGS + 1):
+            found = found.when(~same(2**k), F.when(same(2**k - 1), F.xxhash64(term, F.lit(k))))
+        return found
 
-def _uniform(bits: Column, low: int, width: int) -> Column:
-    """``width`` bits of a hash, from bit ``low`` on, as a number between 0 and 1."""
-    part = F.shiftrightunsigned(bits, low).bitwiseAND(F.lit(2**width - 1)).cast("double")
-    return (part + F.lit(0.5)) * F.lit(2.0**-width)
+    units = hashed.select("key", F.explode(F.transform("terms", unit)).alias("unit"))
+    return units.where("unit is not null")
 
 
 def _sample(number: int) -> Column:
-    """Rank and identity of a term in one sample, packed so that the least one wins.
+    """A unit's rank in one sample.
 
-    r and c are gamma(2, 1) variates and beta is uniform, all derived from the
-    term and the sample's number.  With t = floor(log weight / r + beta), the
-    rank is the logarithm of c / exp(r (t - beta + 1)); the term and its step t
-    identify the sample.
+    The unit with the least rank is drawn.  Each is as likely as any other, so a
+    word is drawn in proportion to its weight, and two texts draw the same unit
+    with the probability of their generalised Jaccard similarity.
     """
-    first = F.xxhash64("term", F.lit(number))
-    second = F.xxhash64(first)
-    r = -F.ln(_uniform(first, 0, 32) * _uniform(first, 32, 32))
-    log_c = F.ln(-F.ln(_uniform(second, 0, 24) * _uniform(second, 24, 24)))
-    beta = _uniform(second, 48, 16)
-    t = F.floor(F.col("log_weight") / r + beta)
-    rank = log_c - r * (t.cast("double") - beta + 1.0)
-    identity = F.shiftrightunsigned(first, 8) + t
-    return F.shiftleft(((rank + 200.0) * F.lit(2.0**24)).cast("long"), 4 * DIGITS) + (
-        identity.bitwiseAND(F.lit(16**DIGITS - 1))
-    )
+    return F.xxhash64("unit", F.lit(number))
 
 
 def fingerprint(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -89,13 +76,14 @@ def likeness(one: Column, other: Column) -> Column:
 
     Two null fingerprints (texts without words) are alike, a null and another are not.
     """
-    same = [
-        (F.substring(one, i * DIGITS + 1, DIGITS) == F.substring(other, i * DIGITS + 1, DIGITS)).cast("int")
-        for i in range(SAMPLES)
-    ]
-    total = same[0]
-    for s in same[1:]:
-        total = total + s
+    def sample(prints: Column, number: Column) -> Column:
+        return F.substring(prints.cast("binary"), number * DIGITS + 1, F.lit(DIGITS))
+
+    total = F.aggregate(
+        F.sequence(F.lit(0), F.lit(SAMPLES - 1)),
+        F.lit(0),
+        lambda found, i: found + (sample(one, i) == sample(other, i)).cast("int"),
+    )
     return F.when(one.isNull() & other.isNull(), F.lit(1.0)).otherwise(
         F.coalesce(total / F.lit(float(SAMPLES)), F.lit(0.0))
     )
