@@ -223,8 +223,15 @@ def test_mixing_meets_targets(spark, odd, empty):
     assert len(rows) == len(odd) and all(r.taken <= 3 * r.size for r in rows)
     for target in {r.target for r in rows}:
         assert abs(sum(r.taken for r in rows if r.target == target) - target) <= 1
-    mixed = mixing.mixed_documents(documents(spark, [r for r in odd if r[0] not in (None, 105)]), block_words=16)
-    assert mixed.columns == documents(spark, []).columns
+    clashing = [(200, words(rng, n), "c") for rng in [random.Random(6)] for n in (300, 3, 90)] + [(200, None, "c"), (None, "x y", "c")]
+    docs = documents(spark, odd + clashing)
+    mixed = mixing.mixed_documents(docs, block_words=16)
+    assert mixed.columns == docs.columns
+    targets = {r.target for r in mixing.mix_sources(docs, block_words=16)[0].collect()}
+    drawn = {}
+    for r in mixed.collect():
+        drawn[r.source] = drawn.get(r.source, 0) + len(re.findall("[^\x20\x09-\x0d]+", r.text))
+    assert sorted(drawn.values()) == pytest.approx(sorted(targets), abs=1)
     assert mixing.mix_sources(empty)[0].count() == 0 and mixing.mixed_documents(empty).count() == 0
 
 

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import free_name, read_corpus, settled, with_running_totals
+from tillroll.llm.corpus import free_name, read_corpus, settled, stored, with_running_totals
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 # Slots that one row stands for before it is unrolled.
@@ -86,6 +86,7 @@ def mix_sources(
     key: str = "doc_id",
     text: str = "text",
     source: str = "source",
+    identity: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Draw as many words as the corpus has, with each source's share set by weight.
 
@@ -101,10 +102,13 @@ def mix_sources(
     in the corpus), the key, ``size`` in words, ``source_size`` and ``target``.
     ``draws`` has a row per drawn piece: ``row``, ``shard``, ``copy`` (how often its
     source had been run through) and the document's words ``first`` to ``last``,
-    the latter not included.  Null and blank texts have no words and are never
+    the latter not included.  ``identity`` names a column that tells the rows of
+    ``docs`` apart, keys or not; ``sizes`` then has it too.  Null and blank texts have no words and are never
     drawn.  The same input gives the same draws.
     """
+    carried = [F.col(identity).alias("identity")] if identity else []
     counted = docs.select(
+        *carried,
         F.col(source).alias("source"),
         F.col(key).alias("key"),
         F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("long").alias("size"),
@@ -147,6 +151,7 @@ def mix_sources(
             (F.col("words_before") - F.col("source_start")).alias("start"),
             "source_size",
             "target",
+            *(["identity"] if identity else []),
         )
     )
     pieces = placed.where("size > 0").select(
@@ -204,7 +209,10 @@ def mix_sources(
         )
         .where("last > first")
     )
-    return placed.select("row", "key", "size", "source_size", "target").withColumnRenamed("key", key), draws
+    sizes = placed.drop("number", "start")
+    if identity:
+        sizes = sizes.withColumnRenamed("identity", identity)
+    return sizes.withColumnRenamed("key", key), draws
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
@@ -212,17 +220,19 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     A fully drawn copy keeps its text as it is; of a partly drawn one the drawn
     runs of words stay, each with its own blanks.  All columns of ``docs`` are
-    kept, and ``n_chars`` is set anew if there is one.  Rows with null keys are
-    left out.  Rows that share a key share their draws.
+    kept, and ``n_chars`` is set anew if there is one.  Rows with null or
+    repeated keys are drawn like any other.
     """
-    sizes, draws = mix_sources(docs, **options)
-    key, text = options.get("key", "doc_id"), options.get("text", "text")
+    identity, text = free_name(docs, "identity"), options.get("text", "text")
+    # Stored, so that the numbers stay the same when the texts are read again.
+    docs = stored(docs.withColumn(identity, F.monotonically_increasing_id()), "mixing")
+    sizes, draws = mix_sources(docs, **options, identity=identity)
     runs, whole = free_name(docs, "runs"), free_name(docs, "whole")
     copies = (
         draws.groupBy("row", "copy")
         .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias(runs), F.sum(F.col("last") - F.col("first")).alias("taken"))
-        .join(sizes.select("row", key, "size"), "row")
-        .select(key, runs, (F.col("taken") == F.col("size")).alias(whole))
+        .join(sizes.select("row", identity, "size"), "row")
+        .select(identity, runs, (F.col("taken") == F.col("size")).alias(whole))
     )
 
     @F.pandas_udf("string")
@@ -237,10 +247,10 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
         return pd.Series([cut(b, p) for b, p in zip(texts, spans)], dtype=object)
 
-    joined = docs.join(copies, key)
+    joined = docs.join(copies, identity)
     # Whole copies skip Python: their rows are split off before the function runs.
     partly = joined.where(~F.col(whole)).withColumn(text, drawn_words(text, runs))
-    mixed = joined.where(whole).unionByName(partly).drop(runs, whole)
+    mixed = joined.where(whole).unionByName(partly).drop(runs, whole, identity)
     return mixed.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else mixed
 
 
