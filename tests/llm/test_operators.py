@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -277,6 +278,16 @@ def test_salvage_logs_gaps_and_goes_on():
     assert sum(e - s for s, e, _ in found) == len(data)
 
 
+def test_salvage_reads_all_records_of_a_member():
+    """The damage is made for the test: foreign bytes between records, and a cut."""
+    records = [gzip.decompress(warc.record_bytes({"N": str(i)}, os.urandom(300))) for i in range(5)]
+    names = lambda data: [r if isinstance(r, str) else r.headers["N"] for _, _, r in warc.salvage(data)]
+    whole = gzip.compress(b"".join(records))
+    assert names(whole) == ["0", "1", "2", "3", "4"]
+    assert names(gzip.compress(records[0] + b"junk" + records[1]) + warc.record_bytes({"N": "9"}, b"")) == ["0", "no record header", "1", "9"]
+    assert names(whole[:-300]) == ["0", "1", "2", "3", "cut off member"]
+
+
 def test_conversations_round_trip(spark):
     """Made-up turns whose texts hold control strings and backslashes."""
     said = [

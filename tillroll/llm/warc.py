@@ -65,43 +65,69 @@ def _parse(data: bytes, at: int) -> tuple[Record, int]:
     return Record(headers, block), end + 4
 
 
-def read_record(data: bytes, at: int) -> tuple[Record, int]:
-    """The record at ``at``, plain or a gzip member, and where the next one starts."""
+def _unpack(data: bytes, at: int) -> tuple[bytes, int, str]:
+    """What the gzip member at ``at`` holds, its end, and what is wrong with it, if anything."""
+    unpacker, parts, fed, step = zlib.decompressobj(wbits=31), [], at, 65536
+    while not unpacker.eof and fed < len(data):
+        before = unpacker.copy()
+        try:
+            parts.append(unpacker.decompress(data[fed : fed + step]))
+        except zlib.error:
+            if step == 1:
+                return b"".join(parts), fed, "broken member"
+            unpacker, step = before, 1  # up to the very byte that is wrong
+            continue
+        fed += step
+    end = min(fed, len(data)) - len(unpacker.unused_data)
+    return b"".join(parts), end, "" if unpacker.eof else "cut off member"
+
+
+def _read(data: bytes, at: int) -> tuple[list[Record | str], int, str]:
+    """The records and gaps at ``at``, plain or a gzip member, their end, and the member's damage."""
     if not data.startswith(MEMBER, at):
-        return _parse(data, at)
-    unpacker, parts, fed = zlib.decompressobj(wbits=31), [], at
-    try:
-        while not unpacker.eof and fed < len(data):
-            parts.append(unpacker.decompress(data[fed : fed + 65536]))
-            fed += 65536
-    except zlib.error as error:
-        raise Damaged("broken member") from error
-    if not unpacker.eof:
-        raise Damaged("cut off member")
-    return _parse(b"".join(parts), 0)[0], min(fed, len(data)) - len(unpacker.unused_data)
-
-
-def salvage(data: bytes) -> Iterator[tuple[int, int, Record | str]]:
+        record, end = _parse(data, at)
+        return [record], end, ""
+    body, end, damage = _unpack(data, at)
+    inside = list(salvage(body, members=False))
+    if damage:  # what the unpacked bytes end with can't be trusted
+        inside = [found for found in inside if found[1] < len(body)]
+    found = [record for _, _, record in inside]
+    if all(isinstance(record, str) for record in found):
+        raise Damaged(damage or (found[0] if found else "no record header"))
+    return found, end, damage
+
+
+def salvage(data: bytes, members: bool = True) -> Iterator[tuple[int, int, Record | str]]:
     """(start, end, record) of all valid records, and (start, end, reason) of the gaps.
 
     After a failed check the search goes on at the next gzip member or version
-    line; the bytes up to the next valid record are one gap.
+    line; the bytes up to the next valid record are one gap.  What a member
+    holds is searched in the same way, and its records and gaps all have the
+    member's place.  Of a damaged member the records before the damage are read,
+    and a gap from its start follows them.  Without ``members`` only plain
+    records are looked for.
     """
     at, gap, reason = 0, None, ""
-    likely = re.compile(re.escape(MEMBER) + b"|" + re.escape(VERSION))
+    likely = re.compile((re.escape(MEMBER) + b"|") * members + re.escape(VERSION))
     while at < len(data):
         try:
-            record, end = read_record(data, at)
-        except Damaged as damage:
-            if gap is None:
-                gap, reason = at, str(damage)
-            following = likely.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if gap is not None:
+            if members:
+                found, end, damage = _read(data, at)
+            else:
+                (record, end), damage = _parse(data, at), ""
+                found = [record]
+        except Damaged as error:
+            found, end, damage = [], at, str(error)
+        if found and gap is not None:
             yield gap, at, reason
             gap = None
-        yield at, end, record
+        for record in found:
+            yield at, end, record
+        if damage:
+            if gap is None:
+                gap, reason = at, damage
+            following = likely.search(data, at + 1)
+            end = following.start() if following else len(data)
         at = end
     if gap is not None:
         yield gap, len(data), reason
