@@ -43,9 +43,9 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
-def word_hashes(data: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, in order."""
-    starts, ends = word_bounds(data)
+def word_hashes(data: np.ndarray, bounds: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """A 64-bit hash of each word, in order; ``bounds`` has other words than blanks separate."""
+    starts, ends = bounds or word_bounds(data)
     out, first = np.empty(len(starts), dtype=np.uint64), 0
     while first < len(starts):
         at = starts[first]
