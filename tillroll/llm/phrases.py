@@ -9,6 +9,7 @@ that it brings up, until none is left.  The sample so decides the work, never th
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 from hashlib import blake2b
@@ -16,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -127,6 +129,15 @@ def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     return values[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
+def sent(docs: DataFrame, bits: np.ndarray) -> Broadcast:
+    """A bitmap for all tasks, packed: it has few bits set while there are few phrases."""
+    return docs.sparkSession.sparkContext.broadcast(zlib.compress(bits, 1))
+
+
+def received(bits: Broadcast) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(bits.value), dtype=np.uint8)
+
+
 def counted(docs: DataFrame, longest: int, known: np.ndarray | None, before: np.ndarray | None) -> DataFrame:
     """(words, gram, count) of the phrases whose parts are all marked in ``known``.
 
@@ -134,11 +145,10 @@ def counted(docs: DataFrame, longest: int, known: np.ndarray | None, before: np.
     has none.  Phrases whose parts are marked in ``before`` too have been counted already.
     Rows with 0 words count all words of a language.
     """
-    context = docs.sparkSession.sparkContext
-    sent = [None if bits is None else context.broadcast(bits) for bits in (known, before)]
+    bitmaps = [None if bits is None else sent(docs, bits) for bits in (known, before)]
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        now, earlier = [None if bits is None else bits.value for bits in sent]
+        now, earlier = [None if bits is None else received(bits) for bits in bitmaps]
         first = 0 if earlier is None else 2
         held = {n: [] for n in range(first, longest + 1)}
 
@@ -195,15 +205,15 @@ def named(docs: DataFrame, longest: int, frequent: DataFrame) -> DataFrame:
 
     A cut after the first ``k`` words has the hashes of the parts, ``head`` and ``tail``.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(bitmap(frequent.where("words > 1")))
+    bits = sent(docs, bitmap(frequent.where("words > 1")))
 
     def name(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.empty(0, dtype=np.uint64)
+        wanted, seen = received(bits), np.empty(0, dtype=np.uint64)
         for block in blocks(frames, longest):
             languages = language_hash(block.names).view(np.int64)
             for n in range(2, longest + 1):
                 grams = block.grams[n - 1]
-                places = np.flatnonzero(block.whole[n - 1] & marked(sent.value, grams))
+                places = np.flatnonzero(block.whole[n - 1] & marked(wanted, grams))
                 fresh, first = np.unique(grams[places], return_index=True)
                 new = ~np.isin(fresh, seen, assume_unique=True)
                 fresh, at = fresh[new], places[first[new]]
