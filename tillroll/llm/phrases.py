@@ -26,9 +26,9 @@ from tillroll.llm.words import STEP, mix, word_hashes
 
 SAMPLE_SHARE = 0.1
 # Bytes of text worked on at a time.
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 2**20
 # Different phrases of a length that a task counts up before it passes them on.
-HELD_PHRASES = 2**20
+HELD_PHRASES = 2**18
 # What each byte is: 0 part of a word, 1 a blank between words, 2 the end of a piece.
 KINDS = np.zeros(256, dtype=np.uint8)
 KINDS[list(b" \t")] = 1
