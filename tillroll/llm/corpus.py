@@ -40,6 +40,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with a number of its own for every row, stored so that it never changes."""
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered")
+
+
 # Bits of a member filter.  It is stored in pieces of 32,768 bits, so its size is at
 # most 4,096 pieces of 4 KB.
 FILTER_BITS = 2**27

@@ -29,6 +29,10 @@ SKETCH_WORDS = 8
 # lines and the like).  It only steers the choice of segments, never the result.
 SHARED = 0.002
 
+# Rounds in which the nodes of a signature meet in tables of about this size.
+ROUNDS = 2
+TABLE = 16
+
 
 class Band(NamedTuple):
     """Set sizes ``low`` to ``high``, and the segments that index them."""
@@ -136,13 +140,16 @@ class NgramJoin:
     """
 
     def __init__(self, docs: DataFrame, n: int, percent: int, key: str, text: str):
-        self.docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+        # Texts are looked up by their hash, so keys may be null or repeated.
+        self.docs = docs.select(
+            F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(F.col(text)).alias("body")
+        )
         self.n, self.percent = n, percent
         self.starts = band_starts(percent, 2**40)
         self.kind = docs.schema[key].dataType.simpleString()
 
     def profiles(self) -> DataFrame:
-        """(key, size, band, node, sketch) per document; size 0 for texts without words."""
+        """(key, body, size, band, node, sketch) per document; size 0 for texts without words."""
         n, starts = self.n, np.array(self.starts)
 
         @F.pandas_udf("size long, band int, node long, sketch array<long>")
@@ -154,7 +161,7 @@ class NgramJoin:
                 rows.append((len(members), band, set_name(members), parity_sketch(members)))
             return pd.DataFrame(rows, columns=["size", "band", "node", "sketch"])
 
-        return self.docs.select("key", profile("text").alias("p")).select("key", "p.*")
+        return self.docs.select("key", "body", profile("text").alias("p")).select("key", "body", "p.*")
 
     def signature_rows(self, documents: dict[int, int]) -> DataFrame:
         """(signature, node) under the document's own band and the next smaller one."""
@@ -198,7 +205,7 @@ class NgramJoin:
         )
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b, key_a, key_b) whose texts reach the threshold, as (a, b)."""
+        """The pairs (a, b, body_a, body_b) whose texts reach the threshold, as (a, b)."""
         n, percent = self.n, self.percent
 
         @F.pandas_udf("boolean")
@@ -207,7 +214,7 @@ class NgramJoin:
             for node_a, node_b, text_a, text_b in zip(a, b, one, other):
                 if node_b != known:
                     known, last = node_b, shingles(lowered(text_b), n)
-                    if set_name(last) != node_b:  # another row with the same key
+                    if set_name(last) != node_b:  # another text with the same hash
                         known = None
                 mine = shingles(lowered(text_a), n)
                 both = len(np.intersect1d(mine, last, assume_unique=True))
@@ -217,15 +224,73 @@ class NgramJoin:
 
         pairs = stored(pairs, "ngram_join")
         # Only the texts of documents that are in a pair are shuffled.
-        keys = pairs.select(F.col("key_a").alias("key")).union(pairs.select("key_b"))
-        docs = with_member_flag(self.docs, ["key"], keys, "paired").where("paired").drop("paired")
+        bodies = pairs.select(F.col("body_a").alias("body")).union(pairs.select("body_b"))
+        docs = with_member_flag(self.docs.select("body", "text"), ["body"], bodies, "paired").where("paired")
+        docs = docs.select("body", "text").dropDuplicates(["body"])
         return (
-            pairs.join(docs.toDF("key_a", "text_a"), "key_a")
-            .join(docs.toDF("key_b", "text_b"), "key_b")
+            pairs.join(docs.toDF("body_a", "text_a"), "body_a")
+            .join(docs.toDF("body_b", "text_b"), "body_b")
             .where(reaches("a", "b", "text_a", "text_b"))
             .select("a", "b")
         )
 
+    def links_between_components(self, met: DataFrame) -> DataFrame | None:
+        """Links (a, b) that join all components of ``met`` that a link joins, or None.
+
+        ``met`` has (signature, node, component, body, size, sketch).  In the first rounds
+        every node meets a few others of its signature, dealt anew each round.  Parts of
+        a group so grow together after a number of pairs that grows with the number of
+        nodes.  The last round compares what is still apart in full, so no link is missed.
+        """
+        links = None
+        met = stored(met, "ngram_join")
+        for number in range(ROUNDS + 1):
+            sizes = met.groupBy("signature").agg(
+                F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high")
+            )
+            divided = stored(sizes.where("low < high").select("signature", "members"), "ngram_join")
+            if divided.isEmpty():
+                break
+            met = met.join(divided, "signature")
+            if number < ROUNDS:
+                tables = F.ceil(F.col("members") / TABLE)
+                met = met.withColumn("table", F.pmod(F.xxhash64("node", F.lit(number)), tables))
+            else:
+                met = met.withColumn("table", F.lit(0))
+            pairs = (
+                met.alias("x")
+                .join(
+                    met.alias("y"),
+                    (F.col("x.signature") == F.col("y.signature"))
+                    & (F.col("x.table") == F.col("y.table"))
+                    & (F.col("x.component") < F.col("y.component"))
+                    & self.may_link("x", "y"),
+                )
+                .select(
+                    F.col("x.node").alias("a"), F.col("y.node").alias("b"),
+                    F.col("x.body").alias("body_a"), F.col("y.body").alias("body_b"),
+                )
+                .distinct()
+            )
+            found = stored(self.verified(pairs), "ngram_join")
+            met = met.drop("members", "table")
+            if found.isEmpty():
+                continue
+            links = found if links is None else links.union(found)
+            # Only the components that now grow together are renamed.
+            belongs = met.select("node", "component").distinct()
+            joined = connected_components(
+                found.join(belongs.toDF("a", "one"), "a").join(belongs.toDF("b", "other"), "b")
+                .select(F.col("one").alias("a"), F.col("other").alias("b"))
+            )
+            met = stored(
+                met.join(joined.toDF("component", "grown"), "component", "left")
+                .withColumn("component", F.coalesce("grown", "component"))
+                .drop("grown"),
+                "ngram_join",
+            )
+        return links
+
     def components(self) -> DataFrame:
         """(key, size, component): the smallest key that links lead to."""
         profiles = stored(self.profiles(), "ngram_join")
@@ -235,7 +300,7 @@ class NgramJoin:
             for r in profiles.where("size > 0").groupBy("band").agg(F.count("*").alias("rows")).collect()
         }
         nodes = profiles.where("size > 0").groupBy("node").agg(
-            F.min("key").alias("key"), F.first("size").alias("size"), F.first("sketch").alias("sketch")
+            F.min("body").alias("body"), F.first("size").alias("size"), F.first("sketch").alias("sketch")
         )
         rows = self.signature_rows(documents)
         shared = stored(
@@ -256,38 +321,22 @@ class NgramJoin:
             led.join(nodes.alias("x"), F.col("x.node") == led["node"])
             .join(nodes.alias("y"), F.col("y.node") == F.col("lead"))
             .where(self.may_link("x", "y"))
-            .select(led["node"].alias("a"), F.col("lead").alias("b"), F.col("x.key").alias("key_a"), F.col("y.key").alias("key_b"))
+            .select(led["node"].alias("a"), F.col("lead").alias("b"), F.col("x.body").alias("body_a"), F.col("y.body").alias("body_b"))
         )
         links = stored(self.verified(pairs), "ngram_join")
         found = connected_components(links)
 
-        # Then those that this left apart from their leader meet all others of the signature.
+        # Then those that this left apart from their leader meet the others of the signature.
         placed = (
             crowded.join(found, "node", "left")
             .withColumn("component", F.coalesce("component", "node"))
             .join(found.toDF("lead", "main"), "lead", "left")
             .withColumn("main", F.coalesce("main", "lead"))
         )
-        apart = placed.where("component != main")
-        met = placed.join(apart.select("signature").distinct(), "signature", "left_semi")
-        with_sets = nodes.select("node", "key", "size", "sketch")
-        met = stored(met.join(with_sets, "node"), "ngram_join")
-        others = (
-            met.where("component != main").alias("x")
-            .join(
-                met.where("node != lead").alias("y"),
-                (F.col("x.signature") == F.col("y.signature"))
-                & (F.col("x.component") != F.col("y.component"))
-                & self.may_link("x", "y"),
-            )
-            .select(
-                F.col("x.node").alias("a"), F.col("y.node").alias("b"),
-                F.col("x.key").alias("key_a"), F.col("y.key").alias("key_b"),
-            )
-            .distinct()
-        )
-        more = stored(self.verified(others), "ngram_join")
-        if not more.isEmpty():
+        apart = placed.where("component != main").select("signature").distinct()
+        met = placed.join(apart, "signature", "left_semi").select("signature", "node", "component")
+        more = self.links_between_components(met.join(nodes, "node"))
+        if more is not None:
             found = connected_components(links.union(more))
         placed = profiles.join(found, "node", "left").withColumn(
             "component", F.coalesce("component", "node")
@@ -306,7 +355,8 @@ def similar_groups(
     Returns one row per input row: the key, ``n_shingles`` and ``component_id``, the
     smallest key in the group.  Texts of fewer than ``n`` words are one shingle.
     Null, empty and blank texts have none and stay alone.  Rows that repeat a text
-    share its group; a null key is never the smallest unless its group has no other.
+    share its group, and so do rows that share a key but not a text only if their texts
+    are similar.  A null key is never the smallest unless its group has no other.
     Nodes are told apart by 64-bit hashes, as are shingles.
     """
     groups = NgramJoin(docs, n, percent, key, text).components()
