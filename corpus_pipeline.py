@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import read_corpus, scratch_folder
+from tillroll.llm.corpus import free_name, numbered, read_corpus, scratch_folder
 from tillroll.llm.exact_dedup import find_exact_duplicates
 from tillroll.llm.mixing import mixed_documents
 from tillroll.llm.ngram_join import similar_groups
@@ -17,10 +17,9 @@ from tillroll.llm.packing import pack_documents, vocabulary_path
 from tillroll.llm.quality import keep_good_documents
 
 
-def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id, null or not, is among the chosen."""
-    ids = chosen.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["chosen_id"]), "left_semi")
+def _kept(docs: DataFrame, row: str, chosen: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose number ``row`` is among the chosen, without that number."""
+    return docs.join(chosen.select(row), row, "left_semi").drop(row)
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,14 +28,18 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _keep(docs, find_exact_duplicates(docs).where("kept"))
+    """One row of each group of equal texts, whatever the ids."""
+    row = free_name(docs, "row")
+    docs = numbered(docs, row)
+    return _kept(docs, row, find_exact_duplicates(docs, key=row).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group whose five-word shingles agree to 80 % or more."""
-    groups = similar_groups(docs, n=5, percent=80)
-    return _keep(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """The first row of each group whose five-word shingles agree to 80 % or more."""
+    row = free_name(docs, "row")
+    docs = numbered(docs, row)
+    groups = similar_groups(docs, n=5, percent=80, key=row)
+    return _kept(docs, row, groups.where(F.col(row) == F.col("component_id")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
