@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -21,7 +21,7 @@ from tillroll.plans import (
 )
 from tillroll.settings import STANDARD
 from tillroll.sources.tables import SCHEMAS, table_path
-from tillroll.streaming import city_sales, first_payment, member_mart, sales_ytd
+from tillroll.streaming import city_sales, first_payment, member_mart, order_sequence, sales_ytd
 from tillroll.streaming.batches import BatchTable, summed
 from tillroll.streaming.jobs import JobPaths, run_to_end
 
@@ -125,6 +125,48 @@ def test_batch_table_keeps_few_folders_and_replays_change_nothing(spark, tmp_pat
     assert sorted(map(tuple, table().current().collect())) == expected
 
 
+@pytest.mark.parametrize("feed", ["sf0.01", "odd"], indirect=True)
+@pytest.mark.parametrize("direction", ["ascending", "descending"])
+def test_order_ranks_follow_late_lines(spark, feed, tmp_path, direction):
+    """Newest payments first, or oldest first, and a restart between: the ranks are the same."""
+    folder, _, _, source = feed
+    lines = pq.read_table(table_path(source, "order_lines")).sort_by([("paid_at", direction)])
+    paths = JobPaths(str(tmp_path / "cp"), str(tmp_path / "out"))
+
+    def arrive(part: int, parts: int = 5):
+        piece = lines.take(list(range(part, lines.num_rows, parts)) if part == 2 else [
+            i for i in range(lines.num_rows * part // parts, lines.num_rows * (part + 1) // parts)
+        ])
+        pq.write_table(piece, os.path.join(folder, "order_lines.parquet", f"part-{part}.parquet"))
+
+    for parts in ([0, 1], [2, 3], [4], []):  # part 2 is a cross-section, the lines of which arrive twice
+        for part in parts:
+            arrive(part)
+        run_to_end(order_sequence.start_order_sequence(spark, folder, paths, max_files_per_trigger=1, buckets=8))
+    arrive_rest = lines.slice(lines.num_rows * 2 // 5, lines.num_rows // 5 + 1)
+    pq.write_table(arrive_rest, os.path.join(folder, "order_lines.parquet", "part-9.parquet"))
+    run_to_end(order_sequence.start_order_sequence(spark, folder, paths, buckets=8))
+    assert_same_rows(
+        order_sequence.read_order_sequence(spark, paths.table), lifecycle_sql.MARKETPLACE_ORDER_SEQUENCE, source
+    )
+
+
+def test_late_line_moves_an_order_to_an_earlier_day(spark):
+    """Only the day that the order leaves and the day that it joins are restated."""
+    rows = "shopper_id string, pay_day date, order_id long, order_time timestamp_ntz, day_rank int, batch long, bucket int"
+    stored = spark.createDataFrame([
+        ("s", date(2023, 5, d), order, datetime(2023, 5, d, hour), rank, 0, 1)
+        for d, order, hour, rank in [(1, 1, 9, 1), (2, 2, 9, 1), (2, 3, 10, 2), (4, 4, 9, 1), (6, 6, 9, 1)]
+    ], rows)
+    fresh = spark.createDataFrame([
+        ("s", 4, datetime(2023, 5, 2, 9)), ("s", 1, datetime(2023, 5, 3)), ("s", 2, datetime(2023, 5, 2, 9)),
+    ], "shopper_id string, order_id long, order_time timestamp_ntz")
+    found = order_sequence.restated_days(fresh, stored)
+    assert sorted(((r.pay_day.day, r.order_id or 0, r.day_rank) for r in found.collect())) == [
+        (2, 2, 1), (2, 3, 3), (2, 4, 2), (4, 0, None)
+    ]
+
+
 @pytest.mark.parametrize("feed", ["sf0.001"], indirect=True)
 def test_member_mart_restates_shoppers_on_late_lines(spark, feed, tmp_path):
     folder, add, fixed_tables, source = feed

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.geography import OTHER_TYPE, attach_city_segment, delivery_cities
+from tillroll.operators.names import match_names
 from tillroll.operators.reports import ReportSpec, many_reports, sales_by
 from tillroll.plans.facts import build_city_sales_fact
 from tillroll.settings import STANDARD, ReportSettings
@@ -88,3 +89,23 @@ def city_segments(spark, data_dir, settings: ReportSettings = STANDARD) -> DataF
     return attach_city_segment(seen, t.cities, settings).select(
         "delivery_city", "city_tier", "city_type"
     )
+
+
+def city_name_matches(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
+    """Delivery cities that are on no list, with the listed city each most likely means.
+
+    An ambiguous name is not guessed: ``matched_city`` is null unless exactly one listed
+    city is nearest.  Orders of the matched names would else get the default tier and type.
+    """
+    t = SalesTables(spark, data_dir)
+    listed = t.cities.select("city")
+    seen = delivery_cities(t.order_headers, settings).where(F.col("delivery_city").isNotNull())
+    unlisted = (
+        seen.groupBy("delivery_city").agg(F.count("order_id").alias("orders"))
+        .join(listed, F.col("delivery_city") == F.col("city"), "left_anti")
+    )
+    found = match_names(unlisted, listed, "delivery_city", "city")
+    return unlisted.join(found, "delivery_city", "left").select(
+        "delivery_city", "orders", "distance", F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        F.col("matched").alias("matched_city"),
+    )

@@ -30,11 +30,16 @@ class BatchTable:
     parts, as sums, minimums and distinct rows do.  A batch writes only its own
     folder, from folders that stay until the next batch begins, so a replayed batch
     changes nothing.  Folders that this object wrote are removed once a later,
-    completed batch holds their rows.
+    completed batch holds their rows.  With a ``partition`` column, each folder is split
+    by it, and a filter on it reads only the matching part.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame],
+        partition: str | None = None,
+    ):
         self.spark, self.path, self.schema, self.merge = spark, path, schema, merge
+        self.partition = partition
         self.written: set[int] = set()
 
     def _folder(self, batch_id: int) -> str:
@@ -44,7 +49,11 @@ class BatchTable:
         if not batch_ids:
             fields = StructType.fromDDL(self.schema)
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-        return self.spark.read.schema(self.schema).parquet(*[self._folder(b) for b in batch_ids])
+        reader = self.spark.read.schema(self.schema)
+        if self.partition:
+            reader = reader.option("basePath", self.path)  # also finds the batch as a column
+        rows = reader.parquet(*[self._folder(b) for b in batch_ids])
+        return rows.select(*StructType.fromDDL(self.schema).names)
 
     def _files(self):
         """The file system of the table and its root, in Hadoop's API."""
@@ -61,7 +70,11 @@ class BatchTable:
         kept = folders_up_to(batch_id)
         joined = [b for b in folders_up_to(batch_id - 1) if b not in kept]
         merged = self.merge(self._rows(joined).unionByName(rows))
-        merged.write.mode("overwrite").parquet(self._folder(batch_id))
+        if self.partition:
+            # Few files for each value, and more than one task for a value with many rows.
+            merged = merged.hint("rebalance", self.partition)
+        writer = merged.write.mode("overwrite")
+        (writer.partitionBy(self.partition) if self.partition else writer).parquet(self._folder(batch_id))
         self.written.add(batch_id)
 
     def _remove_replaced(self, batch_id: int) -> None:
