@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,17 +35,47 @@ def scratch_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+# Folders that the running block of ``temporary_tables`` will remove.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
+def stored(df: DataFrame, job: str, keep: bool = False) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read back: compact, and
     later steps read only the columns they need."""
     folder = scratch_folder(df.sparkSession, job)
     df.write.parquet(folder)
+    if not keep and _temporary.get() is not None:
+        _temporary.get().append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def numbered(docs: DataFrame, name: str) -> DataFrame:
-    """``docs`` with a number of its own for every row, stored so that it never changes."""
-    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered")
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end what ``stored`` wrote in this block, but for what it was to keep.
+
+    Only folders that this very block wrote are removed.
+    """
+    token = _temporary.set([])
+    try:
+        yield
+    finally:
+        for folder in _temporary.get():
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        _temporary.reset(token)
+
+
+def told_apart(docs: DataFrame, key: str) -> tuple[DataFrame, str]:
+    """``docs`` and the name of a column that is different in every row.
+
+    That is ``key`` itself if no row lacks or repeats it.  Otherwise the rows get numbers,
+    and are stored so that these never change.
+    """
+    doubtful = docs.groupBy(key).agg(F.count("*").alias("rows")).where(F.col(key).isNull() | (F.col("rows") > 1))
+    if doubtful.isEmpty():
+        return docs, key
+    row = free_name(docs, "row")
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered", keep=True), row
 
 
 # Bits of a member filter.  It is stored in pieces of 32,768 bits, so its size is at

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.corpus import read_corpus, stored, with_member_flag
+from tillroll.llm.corpus import read_corpus, stored, temporary_tables, with_member_flag
 from tillroll.llm.words import lowered, mix, shingles
 
 # 64-bit words of the parity sketch that bounds how far two sets differ.
@@ -359,7 +359,8 @@ def similar_groups(
     are similar.  A null key is never the smallest unless its group has no other.
     Nodes are told apart by 64-bit hashes, as are shingles.
     """
-    groups = NgramJoin(docs, n, percent, key, text).components()
+    with temporary_tables(docs.sparkSession):
+        groups = stored(NgramJoin(docs, n, percent, key, text).components(), "ngram_join", keep=True)
     return groups.select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"), F.col("component").alias("component_id")
     )

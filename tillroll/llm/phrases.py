@@ -16,12 +16,12 @@ from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import FILTER_BITS, read_corpus, stored
+from tillroll.llm.corpus import FILTER_BITS, read_corpus, stored, temporary_tables
 from tillroll.llm.words import STEP, mix, word_hashes
 
 SAMPLE_SHARE = 0.1
@@ -58,8 +58,8 @@ def language_hash(names: list[str]) -> np.ndarray:
     return np.frombuffer(b"".join(digests), dtype=np.uint64)
 
 
-def blocks(frames: Iterator[pd.DataFrame], longest: int) -> Iterator[Block]:
-    """Blocks of the texts of frames with the columns ``language`` and ``text``."""
+def blocks(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[Block]:
+    """Blocks of the texts of batches with the columns ``language`` and ``text`` (as bytes)."""
 
     def block(texts: list[bytes], spoken: list[str]) -> Block:
         data = LOWERED[np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)]
@@ -88,10 +88,10 @@ def blocks(frames: Iterator[pd.DataFrame], longest: int) -> Iterator[Block]:
         return Block(grams, whole, languages, names, data[inside].tobytes(), places)
 
     texts, spoken, held = [], [], 0
-    for frame in frames:
-        for language, text in zip(frame["language"], frame["text"]):
-            texts.append((text or "").encode("utf-8", "surrogatepass"))
-            spoken.append(language)
+    for batch in batches:
+        for language, text in zip(batch.column("language"), batch.column("text")):
+            texts.append(text.as_py() or b"")
+            spoken.append(language.as_py())
             held += len(texts[-1])
             if held > BLOCK_BYTES:
                 yield block(texts, spoken)
@@ -147,25 +147,26 @@ def counted(docs: DataFrame, longest: int, known: np.ndarray | None, before: np.
     """
     bitmaps = [None if bits is None else sent(docs, bits) for bits in (known, before)]
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, earlier = [None if bits is None else received(bits) for bits in bitmaps]
         first = 0 if earlier is None else 2
         held = {n: [] for n in range(first, longest + 1)}
 
-        def add(n: int, values: np.ndarray, counts: np.ndarray) -> Iterator[pd.DataFrame]:
+        def add(n: int, values: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
             held[n].append((values, counts))
             if sum(len(v) for v, _ in held[n]) > HELD_PHRASES:
                 held[n] = [merged(held[n])]
                 if len(held[n][0][0]) > HELD_PHRASES // 2:
                     yield from rows(n)
 
-        def rows(n: int) -> Iterator[pd.DataFrame]:
+        def rows(n: int) -> Iterator[pa.RecordBatch]:
             if held[n]:
                 values, counts = merged(held[n])
                 held[n] = []
-                yield pd.DataFrame({"words": n, "gram": values.view(np.int64), "count": counts})
+                words = np.full(len(values), n, dtype=np.int32)
+                yield pa.RecordBatch.from_pydict({"words": words, "gram": values.view(np.int64), "count": counts})
 
-        for block in blocks(frames, longest):
+        for block in blocks(batches, longest):
             if first == 0:
                 yield from add(0, language_hash(block.names), np.bincount(block.languages, minlength=len(block.names)))
             for n in range(max(first, 1), longest + 1):
@@ -181,7 +182,7 @@ def counted(docs: DataFrame, longest: int, known: np.ndarray | None, before: np.
         for n in held:
             yield from rows(n)
 
-    found = docs.mapInPandas(count, "words int, gram long, count long")
+    found = docs.mapInArrow(count, "words int, gram long, count long")
     return found.groupBy("words", "gram").agg(F.sum("count").alias("count"))
 
 
@@ -207,9 +208,9 @@ def named(docs: DataFrame, longest: int, frequent: DataFrame) -> DataFrame:
     """
     bits = sent(docs, bitmap(frequent.where("words > 1")))
 
-    def name(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, seen = received(bits), np.empty(0, dtype=np.uint64)
-        for block in blocks(frames, longest):
+        for block in blocks(batches, longest):
             languages = language_hash(block.names).view(np.int64)
             for n in range(2, longest + 1):
                 grams = block.grams[n - 1]
@@ -222,13 +223,14 @@ def named(docs: DataFrame, longest: int, frequent: DataFrame) -> DataFrame:
                 seen = np.concatenate([seen, fresh])[-HELD_PHRASES:]
                 parts = {}
                 for k in range(1, longest):
-                    parts[f"head{k}"] = block.grams[k - 1][at].view(np.int64) if k < n else 0
-                    parts[f"tail{k}"] = block.grams[n - k - 1][at + k].view(np.int64) if k < n else 0
-                yield pd.DataFrame({
+                    none = np.zeros(len(at), dtype=np.int64)
+                    parts[f"head{k}"] = block.grams[k - 1][at].view(np.int64) if k < n else none
+                    parts[f"tail{k}"] = block.grams[n - k - 1][at + k].view(np.int64) if k < n else none
+                yield pa.RecordBatch.from_pydict({
                     "language": [block.names[i] for i in block.languages[at]],
                     "total": languages[block.languages[at]],
                     "phrase": [block.phrase(i, n) for i in at],
-                    "words": n,
+                    "words": np.full(len(at), n, dtype=np.int32),
                     "gram": fresh.view(np.int64),
                 } | parts)
 
@@ -236,7 +238,7 @@ def named(docs: DataFrame, longest: int, frequent: DataFrame) -> DataFrame:
     columns += "".join(f", head{k} long, tail{k} long" for k in range(1, longest))
     cuts = [F.struct(F.lit(k).alias("k"), F.col(f"head{k}").alias("head"), F.col(f"tail{k}").alias("tail")) for k in range(1, longest)]
     return (
-        docs.mapInPandas(name, columns)
+        docs.mapInArrow(name, columns)
         .dropDuplicates(["gram"])
         .select("language", "total", "phrase", "words", "gram", F.slice(F.array(*cuts), F.lit(1), F.col("words") - 1).alias("cuts"))
     )
@@ -264,8 +266,17 @@ def collocations(
     Ties go to more places, then to the phrase that is first by its bytes.  Null texts
     are empty, and a null language is ``und``.  Repeated rows count each time.
     """
+    with temporary_tables(docs.sparkSession):
+        found = _collocations(docs, longest, least, absorbed_percent, best, text, language)
+        return stored(found, "phrases", keep=True)
+
+
+def _collocations(
+    docs: DataFrame, longest: int, least: int, absorbed_percent: int, best: int, text: str, language: str
+) -> DataFrame:
     docs = docs.select(
-        F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("language"), F.col(text).alias("text")
+        F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("language"),
+        F.col(text).cast("binary").alias("text"),
     )
     frequent = frequent_phrases(docs, longest, least)
     counts = frequent.where("words > 0").select("gram", "count")
