@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import free_name, numbered, read_corpus, scratch_folder
+from tillroll.llm.corpus import read_corpus, scratch_folder, told_apart
 from tillroll.llm.exact_dedup import find_exact_duplicates
 from tillroll.llm.mixing import mixed_documents
 from tillroll.llm.ngram_join import similar_groups
@@ -18,8 +18,8 @@ from tillroll.llm.quality import keep_good_documents
 
 
 def _kept(docs: DataFrame, row: str, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose number ``row`` is among the chosen, without that number."""
-    return docs.join(chosen.select(row), row, "left_semi").drop(row)
+    """The rows of ``docs`` whose value of ``row`` is among the chosen."""
+    return docs.join(chosen.select(row), row, "left_semi")
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,17 +29,15 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of equal texts, whatever the ids."""
-    row = free_name(docs, "row")
-    docs = numbered(docs, row)
-    return _kept(docs, row, find_exact_duplicates(docs, key=row).where("kept"))
+    rows, row = told_apart(docs, "doc_id")
+    return _kept(rows, row, find_exact_duplicates(rows, key=row).where("kept")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first row of each group whose five-word shingles agree to 80 % or more."""
-    row = free_name(docs, "row")
-    docs = numbered(docs, row)
-    groups = similar_groups(docs, n=5, percent=80, key=row)
-    return _kept(docs, row, groups.where(F.col(row) == F.col("component_id")))
+    rows, row = told_apart(docs, "doc_id")
+    groups = similar_groups(rows, n=5, percent=80, key=row)
+    return _kept(rows, row, groups.where(F.col(row) == F.col("component_id"))).select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
