@@ -29,6 +29,8 @@ SAMPLE_SHARE = 0.1
 BLOCK_BYTES = 2**20
 # Different phrases of a length that a task counts up before it passes them on.
 HELD_PHRASES = 2**18
+# Sets the bits of phrases apart by the labels of their texts.
+LABEL_STEP = 1_000_003
 # What each byte is: 0 part of a word, 1 a blank between words, 2 the end of a piece.
 KINDS = np.zeros(256, dtype=np.uint8)
 KINDS[list(b" \t")] = 1
@@ -44,6 +46,7 @@ class Block(NamedTuple):
     grams: list[np.ndarray]  # by number of words, from 1: the phrase that starts at each word
     whole: list[np.ndarray]  # whether it lies within a piece
     languages: np.ndarray  # of each word, an index of ``names``
+    labels: np.ndarray  # of each word, the label of its text
     names: list[str]
     text: bytes  # the words with one blank after each
     starts: np.ndarray  # of each word in ``text``
@@ -69,7 +72,9 @@ def blocks(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[Block]:
         names = sorted(set(spoken))
         limits = np.cumsum([len(t) + 1 for t in texts])
         codes = np.array([names.index(name) for name in spoken], dtype=np.int64)
-        languages = codes[np.searchsorted(limits, starts, "right")]
+        row = np.searchsorted(limits, starts, "right")
+        languages = codes[row]
+        labels = np.array([zlib.crc32(t) & 0xFFFF for t in texts], dtype=np.int32)[row]
         hashes = word_hashes(data, (starts, ends))
         piece = np.cumsum(kinds == 2)[starts]
         salt, grams, whole = language_hash(names)[languages], [], []
@@ -85,7 +90,7 @@ def blocks(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[Block]:
         inside[ends] = True
         places = np.zeros(len(starts) + 1, dtype=np.int64)
         np.cumsum(ends - starts + 1, out=places[1:])
-        return Block(grams, whole, languages, names, data[inside].tobytes(), places)
+        return Block(grams, whole, languages, labels, names, data[inside].tobytes(), places)
 
     texts, spoken, held = [], [], 0
     for batch in batches:
@@ -120,13 +125,13 @@ def bitmap(phrases: DataFrame) -> np.ndarray:
     return out.reshape(-1)
 
 
-def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """(values, counts) of several such pairs, added up by value."""
-    values, counts = (np.concatenate(x) for x in zip(*parts))
+def merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """(values, counts, labels) of several such triples: counts added up, and one label, by value."""
+    values, counts, labels = (np.concatenate(x) for x in zip(*parts))
     order = np.argsort(values)
     values = values[order]
     first = np.flatnonzero(np.diff(values, prepend=~values[:1]) != 0)
-    return values[first], np.add.reduceat(counts[order], first) if len(first) else counts
+    return values[first], np.add.reduceat(counts[order], first) if len(first) else counts, labels[order][first]
 
 
 def sent(docs: DataFrame, bits: np.ndarray) -> Broadcast:
@@ -139,7 +144,9 @@ def received(bits: Broadcast) -> np.ndarray:
 
 
 def counted(docs: DataFrame, longest: int, known: np.ndarray | None, before: np.ndarray | None) -> DataFrame:
-    """(words, gram, count) of the phrases whose parts are all marked in ``known``.
+    """(words, gram, count, label) of the phrases whose parts are all marked in ``known``.
+
+    The label is that of a text that holds the phrase.
 
     The parts of a phrase are what is left without its first or last word; a single word
     has none.  Phrases whose parts are marked in ``before`` too have been counted already.
@@ -152,23 +159,26 @@ def counted(docs: DataFrame, longest: int, known: np.ndarray | None, before: np.
         first = 0 if earlier is None else 2
         held = {n: [] for n in range(first, longest + 1)}
 
-        def add(n: int, values: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-            held[n].append((values, counts))
-            if sum(len(v) for v, _ in held[n]) > HELD_PHRASES:
+        def add(n: int, values: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
+            held[n].append((values, counts, labels))
+            if sum(len(part[0]) for part in held[n]) > HELD_PHRASES:
                 held[n] = [merged(held[n])]
                 if len(held[n][0][0]) > HELD_PHRASES // 2:
                     yield from rows(n)
 
         def rows(n: int) -> Iterator[pa.RecordBatch]:
             if held[n]:
-                values, counts = merged(held[n])
+                values, counts, labels = merged(held[n])
                 held[n] = []
                 words = np.full(len(values), n, dtype=np.int32)
-                yield pa.RecordBatch.from_pydict({"words": words, "gram": values.view(np.int64), "count": counts})
+                yield pa.RecordBatch.from_pydict(
+                    {"words": words, "gram": values.view(np.int64), "count": counts, "label": labels}
+                )
 
         for block in blocks(batches, longest):
             if first == 0:
-                yield from add(0, language_hash(block.names), np.bincount(block.languages, minlength=len(block.names)))
+                totals = np.bincount(block.languages, minlength=len(block.names))
+                yield from add(0, language_hash(block.names), totals, np.zeros(len(totals), dtype=np.int32))
             for n in range(max(first, 1), longest + 1):
                 grams, wanted = block.grams[n - 1], block.whole[n - 1]
                 if n > 1 and now is not None:
@@ -178,16 +188,18 @@ def counted(docs: DataFrame, longest: int, known: np.ndarray | None, before: np.
                     if earlier is not None:
                         had = marked(earlier, parts)
                         wanted &= ~(had[:-1] & had[1:])
-                yield from add(n, *np.unique(grams[wanted], return_counts=True))
+                at = np.flatnonzero(wanted)
+                values, places, counts = np.unique(grams[at], return_index=True, return_counts=True)
+                yield from add(n, values, counts, block.labels[at[places]])
         for n in held:
             yield from rows(n)
 
-    found = docs.mapInArrow(count, "words int, gram long, count long")
-    return found.groupBy("words", "gram").agg(F.sum("count").alias("count"))
+    found = docs.mapInArrow(count, "words int, gram long, count long, label int")
+    return found.groupBy("words", "gram").agg(F.sum("count").alias("count"), F.min("label").alias("label"))
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> DataFrame:
-    """(words, gram, count) of all phrases of up to ``longest`` words with ``least`` places or more."""
+    """(words, gram, count, label) of all phrases of up to ``longest`` words with ``least`` places or more."""
     shorter = F.col("words").between(1, longest - 1)
     lowered = max(2, int(least * SAMPLE_SHARE / 2))
     proposed = counted(docs.sample(SAMPLE_SHARE, seed=1), longest - 1, None, None).where(F.col("count") >= lowered)
@@ -205,8 +217,12 @@ def named(docs: DataFrame, longest: int, frequent: DataFrame) -> DataFrame:
     """(language, total, phrase, words, gram, cuts) of the frequent phrases of two words or more.
 
     A cut after the first ``k`` words has the hashes of the parts, ``head`` and ``tail``.
+    A phrase is named by the texts with the label that was noted when it was counted, so
+    the rows to be sorted out here are about as many as the phrases, not their places.
     """
-    bits = sent(docs, bitmap(frequent.where("words > 1")))
+    # Multiplying by an odd number and adding is the same in Spark and numpy, modulo 2**27.
+    place = F.pmod("gram", F.lit(FILTER_BITS)) + F.col("label").cast("long") * LABEL_STEP
+    bits = sent(docs, bitmap(frequent.where("words > 1").select(place.alias("gram"))))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted, seen = received(bits), np.empty(0, dtype=np.uint64)
@@ -214,7 +230,8 @@ def named(docs: DataFrame, longest: int, frequent: DataFrame) -> DataFrame:
             languages = language_hash(block.names).view(np.int64)
             for n in range(2, longest + 1):
                 grams = block.grams[n - 1]
-                places = np.flatnonzero(block.whole[n - 1] & marked(wanted, grams))
+                place = grams + block.labels[: len(grams)].astype(np.uint64) * np.uint64(LABEL_STEP)
+                places = np.flatnonzero(block.whole[n - 1] & marked(wanted, place))
                 fresh, first = np.unique(grams[places], return_index=True)
                 new = ~np.isin(fresh, seen, assume_unique=True)
                 fresh, at = fresh[new], places[first[new]]
