@@ -26,7 +26,7 @@ from tillroll.llm.words import STEP, mix, word_hashes
 
 SAMPLE_SHARE = 0.1
 # Bytes of text worked on at a time.
-BLOCK_BYTES = 2**20
+BLOCK_BYTES = 2**18
 # Different phrases of a length that a task counts up before it passes them on.
 HELD_PHRASES = 2**18
 # Sets the bits of phrases apart by the labels of their texts.
@@ -74,7 +74,7 @@ def blocks(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[Block]:
         codes = np.array([names.index(name) for name in spoken], dtype=np.int64)
         row = np.searchsorted(limits, starts, "right")
         languages = codes[row]
-        labels = np.array([zlib.crc32(t) & 0xFFFF for t in texts], dtype=np.int32)[row]
+        labels = np.array([zlib.crc32(t) & 63 for t in texts], dtype=np.int32)[row]
         hashes = word_hashes(data, (starts, ends))
         piece = np.cumsum(kinds == 2)[starts]
         salt, grams, whole = language_hash(names)[languages], [], []
