@@ -22,8 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.exchange.reuse": "true",
-    # Streaming state (one row per order in the city totals) lives in RocksDB on
-    # local disk with changelog checkpoints, not in the JVM heap.
+    # State of streaming queries that need it lives in RocksDB on local disk with
+    # changelog checkpoints, not in the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
