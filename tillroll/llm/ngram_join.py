@@ -355,8 +355,8 @@ def similar_groups(
     Returns one row per input row: the key, ``n_shingles`` and ``component_id``, the
     smallest key in the group.  Texts of fewer than ``n`` words are one shingle.
     Null, empty and blank texts have none and stay alone.  Rows that repeat a text
-    share its group, and so do rows that share a key but not a text only if their texts
-    are similar.  A null key is never the smallest unless its group has no other.
+    share its group; rows that share only a key are compared like any others.  A null
+    key is never the smallest unless its group has no other.
     Nodes are told apart by 64-bit hashes, as are shingles.
     """
     with temporary_tables(docs.sparkSession):
