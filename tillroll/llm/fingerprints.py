@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from tillroll.llm.words import STEP, mix, word_bounds, word_hashes
 
 # Samples in a fingerprint.  The share of equal samples in two fingerprints estimates
 # the generalised Jaccard similarity of their texts with a standard error of at most
@@ -11,64 +18,94 @@ from pyspark.sql import functions as F
 SAMPLES = 128
 # Hexadecimal digits per sample; unlike samples agree once in 16**DIGITS.
 DIGITS = 6
-# A word's weight is 1 plus the number of times its count can be halved, up to this.
-DOUBLINGS = 20
+# Bytes of text whose words are drawn together; a longer text is taken alone.
+SLICE = 8 * 2**20
 
+_NAME = np.uint64(16**DIGITS - 1)
 
-def weighted_terms(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """(key, unit): as many units for each distinct word of a text as its weight.
 
-    A word's first, second, fourth, eighth ... occurrence makes a unit, so its
-    weight grows with the logarithm of its count.  The hashes of a text are
-    sorted, so that looking back in steps of powers of two tells which
-    occurrence a hash is; nothing has to be shuffled to count.
-    """
-    words = F.split(F.coalesce(F.col(text), F.lit("")), "[\\x20\\x09-\\x0D]+")
-    hashed = docs.select(
-        F.col(key).alias("key"),
-        F.sort_array(F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w))).alias("terms"),
-    )
+def _halves(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two numbers between 0 and 1 from each 64-bit value."""
+    return tuple((half.astype(np.float64) + 0.5) / 2**32 for half in (bits >> np.uint64(32), bits & np.uint64(2**32 - 1)))
 
-    def unit(term: Column, at: Column) -> Column:
-        def same(back: int) -> Column:
-            return F.get("terms", at - F.lit(back)).eqNullSafe(term)
 
-        found = F.when(~same(1), term)
-        for k in range(1, DOUBLINGS + 1):
-            found = found.when(~same(2**k), F.when(same(2**k - 1), F.xxhash64(term, F.lit(k))))
-        return found
+def drawn(words: np.ndarray, weights: np.ndarray, number: int) -> np.ndarray:
+    """Each weighted word's value in one sample; the least value of a text is its sample.
 
-    units = hashed.select("key", F.explode(F.transform("terms", unit)).alias("unit"))
-    return units.where("unit is not null")
+    ``r`` and ``c`` are gamma variates of shape 2 and ``b`` is uniform, all fixed by the
+    word and the sample's number.  The weight is rounded down to a step of a grid that
+    ``r`` and ``b`` lay over its logarithm, so two texts that weigh a word a little
+    differently mostly see the same step.  They then draw the same word and step with a
+    probability equal to their generalised Jaccard similarity.  The high bits hold the
+    value, the low ones a name of word and step.
+    """
+    seed = mix(words + np.uint64(number + 1) * STEP)
+    first, second = _halves(mix(seed + np.uint64(1)))
+    third, fourth = _halves(mix(seed + np.uint64(2)))
+    r, c, b = -np.log(first * second), -np.log(third * fourth), _halves(seed)[0]
+    step = np.floor(np.log(weights) / r + b)
+    value = c * np.exp(-r * (step - b + 1))
+    return (value.view(np.uint64) & ~_NAME) | (mix(seed + step.astype(np.uint64) * STEP) & _NAME)
 
 
-def _sample(number: int) -> Column:
-    """A unit's rank in one sample.
+def samples_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the texts that have a word, and a row of samples for each of them.
 
-    The unit with the least rank is drawn.  Each is as likely as any other, so a
-    word is drawn in proportion to its weight, and two texts draw the same unit
-    with the probability of their generalised Jaccard similarity.
+    A word weighs 1 plus the number of times its count in the text can be halved.
+    """
+    data = np.frombuffer(b"\n".join(texts), dtype=np.uint8)
+    bounds = word_bounds(data)
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    vocabulary, word = np.unique(word_hashes(data, bounds), return_inverse=True)
+    if not len(vocabulary):
+        return np.empty(0, dtype=np.int64), np.empty((0, SAMPLES), dtype=np.uint64)
+    held, counts = np.unique(np.searchsorted(ends, bounds[0], "right") * len(vocabulary) + word, return_counts=True)
+    text, word = np.divmod(held, len(vocabulary))
+    # Words with equal weights are drawn once for all texts of the slice.
+    terms, term = np.unique(word * 64 + np.frexp(counts)[1], return_inverse=True)
+    words, weights = vocabulary[terms // 64], (terms % 64).astype(np.float64)
+    starts = np.flatnonzero(np.diff(text, prepend=-1))
+    found = np.empty((len(starts), SAMPLES), dtype=np.uint64)
+    for number in range(SAMPLES):
+        found[:, number] = np.minimum.reduceat(drawn(words, weights, number)[term], starts) & _NAME
+    return text[starts], found
+
+
+def _slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+    first, size = 0, 0
+    for i, text in enumerate(texts):
+        if i > first and size + len(text) > SLICE:
+            yield first, i
+            first, size = i, 0
+        size += len(text)
+    if texts:
+        yield first, len(texts)
+
+
+@F.pandas_udf(StringType())
+def text_fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The fingerprint of each text: ``SAMPLES * DIGITS`` hexadecimal digits.
+
+    Null for null, empty and blank texts.  Words are what blanks separate, in their own
+    case.  Equal texts have equal fingerprints.
     """
-    return F.xxhash64("unit", F.lit(number))
+    for batch in batches:
+        texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch]
+        prints = np.full(len(texts), None, dtype=object)
+        for first, last in _slices(texts):
+            for text, row in zip(*samples_of(texts[first:last])):
+                names = row.astype(">u8").view(np.uint8).reshape(SAMPLES, 8)[:, 8 - DIGITS // 2 :]
+                prints[first + text] = names.tobytes().hex()
+        yield pd.Series(prints, dtype=object)
 
 
 def fingerprint(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, fingerprint) for each text that has a word.
+    """(key, fingerprint) for each row whose text has a word.
 
-    A fingerprint is a string of ``SAMPLES * DIGITS`` hexadecimal digits.  Words
-    are what blanks separate, in their own case.  Equal texts have equal
-    fingerprints.  Null, empty and blank texts have no row: join their keys with
-    a left join, and ``likeness`` takes the null.  Rows that share a key, null
-    too, are fingerprinted as one text.
+    Null, empty and blank texts have no row: join their keys with a left join, and
+    ``likeness`` takes the null.  Rows that share a key, null too, keep a row each.
     """
-    samples = weighted_terms(docs, key, text).groupBy("key").agg(
-        *[F.min(_sample(i)).alias(f"s{i}") for i in range(SAMPLES)]
-    )
-    digits = [
-        F.lpad(F.hex(F.col(f"s{i}").bitwiseAND(F.lit(16**DIGITS - 1))), DIGITS, "0")
-        for i in range(SAMPLES)
-    ]
-    return samples.select(F.col("key").alias(key), F.lower(F.concat(*digits)).alias("fingerprint"))
+    return docs.select(key, text_fingerprint(text).alias("fingerprint")).where("fingerprint is not null")
 
 
 def likeness(one: Column, other: Column) -> Column:
