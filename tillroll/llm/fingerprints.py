@@ -21,31 +21,33 @@ DIGITS = 6
 # Bytes of text whose words are drawn together; a longer text is taken alone.
 SLICE = 8 * 2**20
 
-_NAME = np.uint64(16**DIGITS - 1)
+# Words drawn at a time, so that the arrays stay in the processor's cache.
+BLOCK = 2**14
 
 
-def _halves(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two numbers between 0 and 1 from each 64-bit value."""
-    return tuple((half.astype(np.float64) + 0.5) / 2**32 for half in (bits >> np.uint64(32), bits & np.uint64(2**32 - 1)))
+def _uniform(bits: np.ndarray, shift: int, width: int) -> np.ndarray:
+    """Numbers between 0 and 1, both excluded, from ``width`` of the bits."""
+    part = (bits >> np.uint64(shift)) & np.uint64(2**width - 1)
+    return (part.astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-width)
 
 
-def drawn(words: np.ndarray, weights: np.ndarray, number: int) -> np.ndarray:
-    """Each weighted word's value in one sample; the least value of a text is its sample.
+def drawn(words: np.ndarray, log_weights: np.ndarray, number: int) -> np.ndarray:
+    """Each weighted word's value in one sample; a text's least value is its sample.
 
     ``r`` and ``c`` are gamma variates of shape 2 and ``b`` is uniform, all fixed by the
     word and the sample's number.  The weight is rounded down to a step of a grid that
     ``r`` and ``b`` lay over its logarithm, so two texts that weigh a word a little
     differently mostly see the same step.  They then draw the same word and step with a
-    probability equal to their generalised Jaccard similarity.  The high bits hold the
-    value, the low ones a name of word and step.
+    probability equal to their generalised Jaccard similarity.  The value depends on
+    nothing else, so it names the two.
     """
-    seed = mix(words + np.uint64(number + 1) * STEP)
-    first, second = _halves(mix(seed + np.uint64(1)))
-    third, fourth = _halves(mix(seed + np.uint64(2)))
-    r, c, b = -np.log(first * second), -np.log(third * fourth), _halves(seed)[0]
-    step = np.floor(np.log(weights) / r + b)
-    value = c * np.exp(-r * (step - b + 1))
-    return (value.view(np.uint64) & ~_NAME) | (mix(seed + step.astype(np.uint64) * STEP) & _NAME)
+    seed = mix(words + (number + 1) * int(STEP) % 2**64)
+    more = mix(seed + np.uint64(1))
+    r = -np.log(_uniform(seed, 41, 23) * _uniform(seed, 18, 23))
+    c = -np.log(_uniform(more, 41, 23) * _uniform(more, 18, 23))
+    b = _uniform(seed, 0, 18)
+    step = np.floor(log_weights / r + b)
+    return c * np.exp(r * (b - step - 1))
 
 
 def samples_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -63,11 +65,15 @@ def samples_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     text, word = np.divmod(held, len(vocabulary))
     # Words with equal weights are drawn once for all texts of the slice.
     terms, term = np.unique(word * 64 + np.frexp(counts)[1], return_inverse=True)
-    words, weights = vocabulary[terms // 64], (terms % 64).astype(np.float64)
+    words, log_weights = vocabulary[terms // 64], np.log(terms % 64).astype(np.float32)
     starts = np.flatnonzero(np.diff(text, prepend=-1))
+    values, held = np.empty(len(terms), dtype=np.float32), np.empty(len(term), dtype=np.float32)
     found = np.empty((len(starts), SAMPLES), dtype=np.uint64)
     for number in range(SAMPLES):
-        found[:, number] = np.minimum.reduceat(drawn(words, weights, number)[term], starts) & _NAME
+        for at in range(0, len(terms), BLOCK):
+            values[at : at + BLOCK] = drawn(words[at : at + BLOCK], log_weights[at : at + BLOCK], number)
+        least = np.minimum.reduceat(np.take(values, term, out=held, mode="clip"), starts)
+        found[:, number] = mix(least.view(np.uint32)) & np.uint64(16**DIGITS - 1)
     return text[starts], found
 
 
