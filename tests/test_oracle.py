@@ -16,7 +16,7 @@ from tests.oracle_support import assert_same_rows
 
 AREAS = [
     "facts", "product_reports", "city_reports", "lifecycle", "member_reports",
-    "members", "social", "audits", "marts", "baskets", "prices",
+    "members", "social", "audits", "marts", "baskets", "prices", "sales_days",
 ]
 
 
