@@ -169,3 +169,41 @@ def social_life_stage_by_month(spark, data_dir, settings: ReportSettings = STAND
         "member_id", "sale_year", "sale_month", "registered_on", "reg_year", "reg_month",
         "prior_year_shopper", "life_stage_fy", "life_stage_ytd",
     )
+
+
+def registration_cohort_retention(spark, data_dir, settings: ReportSettings = STANDARD) -> DataFrame:
+    """How many shoppers of each registration month buy, and for how much, in every month after it.
+
+    Months are fiscal; month 0 is that of the registration.  Purchases before it, and on
+    days that the calendar lacks, are left out.
+    """
+    t = SalesTables(spark, data_dir)
+    cohort = ["reg_year", "reg_month"]
+    shoppers = build_registrations(t, settings).where("reg_year is not null and reg_month is not null")
+    sizes = shoppers.groupBy(*cohort).agg(F.count("*").alias("cohort_shoppers"))
+    # Summed by day before any lookup, so one shopper with many lines stays small.
+    days = member_sales(t.order_lines, settings).groupBy("shopper_id", F.to_date("paid_at").alias("day")).agg(
+        F.sum("list_amount").alias("sales")
+    )
+    months = (
+        attach_fiscal_period(days, t.fiscal_calendar, "day", "sale_year", "sale_month")
+        .groupBy("shopper_id", "sale_year", "sale_month")
+        .agg(F.sum("sales").alias("sales"))
+    )
+    since = (F.col("sale_year") - F.col("reg_year")) * 12 + F.col("sale_month") - F.col("reg_month")
+    return (
+        months.join(shoppers, "shopper_id")
+        .withColumn("months_since", since)
+        .where("months_since >= 0")
+        .groupBy(*cohort, "months_since")
+        .agg(F.count("*").alias("active_shoppers"), F.sum("sales").cast("decimal(28,2)").alias("total_sales"))
+        .join(sizes, cohort)
+        .select(
+            *cohort,
+            "months_since",
+            "cohort_shoppers",
+            "active_shoppers",
+            (F.col("active_shoppers") / F.col("cohort_shoppers")).alias("retention"),
+            "total_sales",
+        )
+    )

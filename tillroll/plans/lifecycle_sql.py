@@ -4,6 +4,7 @@ from tillroll.plans.base_sql import (
     ANNUAL_MEMBER_SHOPPERS,
     ANNUAL_SOCIAL_MEMBERS,
     MARKETPLACE_ORDER_SEQUENCE,
+    MEMBER_LINES,
     REGISTRATIONS,
     SHOPPER_MONTHS,
     SOCIAL_FIRST_PAYMENT,
@@ -64,3 +65,26 @@ __all__ = [
     "SOCIAL_LIFE_STAGE_BY_MONTH",
     "SOCIAL_ORDER_SEQUENCE",
 ]
+
+REGISTRATION_COHORT_RETENTION = f"""
+WITH registered AS (
+  SELECT r.shopper_id, c.fiscal_year AS reg_year, c.fiscal_month AS reg_month
+  FROM (
+    SELECT id_value AS shopper_id, min(bound_at) AS registered_at FROM member_bindings
+    WHERE id_type = 'shopper' AND channel = 'marketplace' AND CAST(bound_at AS DATE) < DATE '2024-02-21'
+    GROUP BY id_value
+  ) r JOIN fiscal_calendar c ON c.cal_date = CAST(r.registered_at AS DATE)
+),
+sizes AS (SELECT reg_year, reg_month, count(*) AS cohort_shoppers FROM registered GROUP BY ALL),
+bought AS (
+  SELECT reg_year, reg_month, (c.fiscal_year - reg_year) * 12 + c.fiscal_month - reg_month AS months_since,
+         l.shopper_id, l.list_amount
+  FROM ({MEMBER_LINES}) l JOIN registered USING (shopper_id)
+  JOIN fiscal_calendar c ON c.cal_date = CAST(l.paid_at AS DATE)
+)
+SELECT reg_year, reg_month, months_since, cohort_shoppers, count(DISTINCT shopper_id) AS active_shoppers,
+       count(DISTINCT shopper_id) / CAST(cohort_shoppers AS DOUBLE) AS retention, sum(list_amount) AS total_sales
+FROM bought JOIN sizes USING (reg_year, reg_month)
+WHERE months_since >= 0
+GROUP BY reg_year, reg_month, months_since, cohort_shoppers
+"""
