@@ -70,3 +70,21 @@ def test_chains_in_crowded_signatures(spark, monkeypatch):
                 group = [new if g == old else g for g in group]
     found = {r.doc_id: r.component_id for r in ngram_join.similar_groups(documents(spark, list(enumerate(texts)))).collect()}
     assert found == dict(enumerate(group))
+
+
+def test_only_texts_with_a_possible_partner_get_signatures(spark, bases, monkeypatch):
+    """Signatures of every text took more room on disk than the texts themselves."""
+    rng = random.Random(12)
+    alone = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(120)) for _ in range(200)]
+    made, signature_rows = [], ngram_join.NgramJoin.signature_rows
+
+    def counted(self, *args):
+        rows = signature_rows(self, *args)
+        made.append(rows.select("node").distinct().count())
+        return rows
+
+    monkeypatch.setattr(ngram_join.NgramJoin, "signature_rows", counted)
+    rows = list(enumerate([*alone, bases[0], near(bases[0], "one")]))
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_groups(documents(spark, rows)).collect()}
+    assert found == {i: min(i, 200) for i in range(202)}
+    assert 2 <= made[0] < 20

@@ -83,14 +83,21 @@ def told_apart(docs: DataFrame, key: str) -> tuple[DataFrame, str]:
 FILTER_BITS = 2**27
 
 
-def with_member_flag(df: DataFrame, keys: list[str], members: DataFrame, flag: str) -> DataFrame:
+def filter_bits(members: int) -> int:
+    """The bits of a filter that flags one in 16 other rows, or more if it would pass ``FILTER_BITS``."""
+    return min(FILTER_BITS, 2 ** max(20, (16 * members - 1).bit_length()))
+
+
+def with_member_flag(
+    df: DataFrame, keys: list[str], members: DataFrame, flag: str, bits: int = FILTER_BITS
+) -> DataFrame:
     """Add ``flag``, which is true for every row whose ``keys`` occur in ``members``.
 
-    The keys of ``members`` are hashed into a bitmap of fixed size, at most 16 MB,
+    The keys of ``members`` are hashed into a bitmap of ``bits``, at most 16 MB,
     that is sent to all tasks; so the rows of ``df`` are not shuffled.  Other
     rows may be flagged too, the more so the more members there are.
     """
-    bit = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS)) + 1
+    bit = F.pmod(F.xxhash64(*keys), F.lit(bits)) + 1
     bitmap = (
         members.select(bit.alias("_bit"))
         .groupBy(F.bitmap_bucket_number("_bit").alias("_bucket"))

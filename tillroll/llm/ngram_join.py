@@ -6,12 +6,16 @@ there are more segments than allowed differences, two similar sets agree on
 all members in one of them at least.  A segment may also allow one difference,
 which its one-deletion neighbourhood finds, and then counts twice.  Documents
 that share the signature of a segment are candidates and are verified exactly.
+
+Most documents resemble no other.  A fixed part of the universe shows that: a
+set with a partner can't have more n-grams to itself there than it may differ
+by in all.  Only the other documents get signatures.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.corpus import read_corpus, stored, temporary_tables, with_member_flag
+from tillroll.llm.corpus import filter_bits, read_corpus, stored, temporary_tables, with_member_flag
 from tillroll.llm.words import lowered, mix, shingles
 
 # 64-bit words of the parity sketch that bounds how far two sets differ.
@@ -28,6 +32,9 @@ SKETCH_WORDS = 8
 # Share of a document's n-grams that an unrelated document may hold too (licence
 # lines and the like).  It only steers the choice of segments, never the result.
 SHARED = 0.002
+# The part of the universe in which partners are looked for first, as a multiple of the
+# share of its n-grams that a set may have to itself.
+LOOKED_AT = 1.5
 
 # Rounds in which the nodes of a signature meet in tables of about this size.
 ROUNDS = 2
@@ -126,6 +133,14 @@ def parity_sketch(members: np.ndarray) -> np.ndarray:
     return np.packbits((bits & 1).astype(np.uint8)).view("<i8")
 
 
+def first_members(members: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The members in the part of the universe that is looked at first, and how many of
+    them, at least, a similar set has too."""
+    part = min(LOOKED_AT * (100 - percent) / 100, 1.0)
+    first = members[: np.searchsorted(members, np.uint64(int(part * (2**64 - 2**11))))]
+    return first, len(first) - (100 - percent) * len(members) // 100
+
+
 def set_name(members: np.ndarray) -> int:
     """A 64-bit hash of a whole set; equal sets have the same."""
     return int(mix(np.array([mix(members).sum() + np.uint64(len(members))]))[0].astype(np.int64))
@@ -149,25 +164,27 @@ class NgramJoin:
         self.kind = docs.schema[key].dataType.simpleString()
 
     def profiles(self) -> DataFrame:
-        """(key, body, size, band, node, sketch) per document; size 0 for texts without words."""
-        n, starts = self.n, np.array(self.starts)
+        """(key, body, size, band, needed, node, sketch) per document; size 0 for texts without words.
+
+        ``needed`` is how many of its first members a set must share to have a partner.
+        """
+        n, percent, starts = self.n, self.percent, np.array(self.starts)
 
-        @F.pandas_udf("size long, band int, node long, sketch array<long>")
+        @F.pandas_udf("size long, band int, needed long, node long, sketch array<long>")
         def profile(texts: pd.Series) -> pd.DataFrame:
             rows = []
             for body in texts:
                 members = shingles(lowered(body), n)
                 band = int(np.searchsorted(starts, len(members), "right")) - 1
-                rows.append((len(members), band, set_name(members), parity_sketch(members)))
-            return pd.DataFrame(rows, columns=["size", "band", "node", "sketch"])
+                needed = first_members(members, percent)[1]
+                rows.append((len(members), band, needed, set_name(members), parity_sketch(members)))
+            return pd.DataFrame(rows, columns=["size", "band", "needed", "node", "sketch"])
 
         return self.docs.select("key", "body", profile("text").alias("p")).select("key", "body", "p.*")
 
-    def signature_rows(self, documents: dict[int, int]) -> DataFrame:
-        """(signature, node) under the document's own band and the next smaller one."""
-        n, percent = self.n, self.percent
-        largest = self.starts[max(documents, default=0) + 1] - 1
-        bands, starts = size_bands(percent, documents, largest), np.array(self.starts)
+    def hash_rows(self, docs: DataFrame, name: str, hashes: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
+        """(``name``, node) for all hashes that ``hashes`` makes of a document's set."""
+        n = self.n
 
         def rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
@@ -176,21 +193,46 @@ class NgramJoin:
                     members = shingles(lowered(body), n)
                     if not len(members):
                         continue
-                    own = int(np.searchsorted(starts, len(members), "right")) - 1
-                    numbers = [own]
-                    if own and -(-percent * len(members) // 100) <= bands[own - 1].high:
-                        numbers.append(own - 1)
-                    for number in numbers:
-                        found.append(signatures(members, number, bands[number]).view(np.int64))
-                        nodes.append(np.full(len(found[-1]), set_name(members)))
-                        held += len(found[-1])
+                    for values in hashes(members):
+                        found.append(values.view(np.int64))
+                        nodes.append(np.full(len(values), set_name(members)))
+                        held += len(values)
                     if held > 2**18:
-                        yield pd.DataFrame({"signature": np.concatenate(found), "node": np.concatenate(nodes)})
+                        yield pd.DataFrame({name: np.concatenate(found), "node": np.concatenate(nodes)})
                         found, nodes, held = [], [], 0
                 if found:
-                    yield pd.DataFrame({"signature": np.concatenate(found), "node": np.concatenate(nodes)})
+                    yield pd.DataFrame({name: np.concatenate(found), "node": np.concatenate(nodes)})
+
+        return docs.select("text").mapInPandas(rows, f"{name} long, node long")
 
-        return self.docs.select("text").mapInPandas(rows, "signature long, node long")
+    def with_possible_partner(self, nodes: DataFrame) -> DataFrame:
+        """The nodes that share as many of their first members as any partner of theirs would."""
+        percent = self.percent
+        first = self.hash_rows(self.docs, "member", lambda members: [first_members(members, percent)[0]])
+        repeated = stored(
+            first.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1").select("member"), "ngram_join"
+        )
+        bits = filter_bits(repeated.count())
+        met = with_member_flag(first, ["member"], repeated, "repeated", bits).where("repeated")
+        counts = met.groupBy("node").agg(F.count("*").alias("met"))
+        return nodes.join(counts, "node", "left").where("coalesce(met, 0) >= needed").drop("met", "needed")
+
+    def signature_rows(self, docs: DataFrame, documents: dict[int, int]) -> DataFrame:
+        """(signature, node) under the document's own band and the next smaller one."""
+        percent = self.percent
+        largest = self.starts[max(documents, default=0) + 1] - 1
+        bands, starts = size_bands(percent, documents, largest), np.array(self.starts)
+
+        def of_bands(members: np.ndarray) -> list[np.ndarray]:
+            own = int(np.searchsorted(starts, len(members), "right")) - 1
+            if own >= len(bands):  # larger than all sets that may have a partner
+                return []
+            numbers = [own]
+            if own and -(-percent * len(members) // 100) <= bands[own - 1].high:
+                numbers.append(own - 1)
+            return [signatures(members, number, bands[number]) for number in numbers]
+
+        return self.hash_rows(docs, "signature", of_bands)
 
     def may_link(self, a: str, b: str) -> Column:
         """False only for pairs whose sizes or sketches rule the threshold out."""
@@ -204,6 +246,11 @@ class NgramJoin:
             differing * (100 + p) <= (size_a + size_b) * (100 - p)
         )
 
+    def with_bodies(self, bodies: DataFrame, count: int) -> DataFrame:
+        """(body, text) of the documents whose text is among the ``count`` bodies, and a few others."""
+        docs = self.docs.select("body", "text")
+        return with_member_flag(docs, ["body"], bodies, "wanted", filter_bits(count)).where("wanted").drop("wanted")
+
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b, body_a, body_b) whose texts reach the threshold, as (a, b)."""
         n, percent = self.n, self.percent
@@ -225,8 +272,7 @@ class NgramJoin:
         pairs = stored(pairs, "ngram_join")
         # Only the texts of documents that are in a pair are shuffled.
         bodies = pairs.select(F.col("body_a").alias("body")).union(pairs.select("body_b"))
-        docs = with_member_flag(self.docs.select("body", "text"), ["body"], bodies, "paired").where("paired")
-        docs = docs.select("body", "text").dropDuplicates(["body"])
+        docs = self.with_bodies(bodies, 2 * pairs.count()).dropDuplicates(["body"])
         return (
             pairs.join(docs.toDF("body_a", "text_a"), "body_a")
             .join(docs.toDF("body_b", "text_b"), "body_b")
@@ -294,15 +340,15 @@ class NgramJoin:
     def components(self) -> DataFrame:
         """(key, size, component): the smallest key that links lead to."""
         profiles = stored(self.profiles(), "ngram_join")
-        # One row per band; their number grows with the logarithm of the largest set.
-        documents = {
-            r["band"]: r["rows"]
-            for r in profiles.where("size > 0").groupBy("band").agg(F.count("*").alias("rows")).collect()
-        }
         nodes = profiles.where("size > 0").groupBy("node").agg(
-            F.min("body").alias("body"), F.first("size").alias("size"), F.first("sketch").alias("sketch")
+            F.min("body").alias("body"),
+            *[F.first(c).alias(c) for c in ("size", "band", "needed", "sketch")],
         )
-        rows = self.signature_rows(documents)
+        nodes = stored(self.with_possible_partner(nodes), "ngram_join")
+        # One row per band; their number grows with the logarithm of the largest set.
+        documents = {r["band"]: r["rows"] for r in nodes.groupBy("band").agg(F.count("*").alias("rows")).collect()}
+        nodes = nodes.drop("band")
+        rows = self.signature_rows(self.with_bodies(nodes.select("body"), sum(documents.values())), documents)
         shared = stored(
             rows.groupBy("signature")
             .agg(F.min("node").alias("lead"), F.max("node").alias("top"))
@@ -312,7 +358,7 @@ class NgramJoin:
         )
         # Most signatures belong to one set alone.  Making them anew and leaving those
         # out before the join takes less room than keeping and shuffling all of them.
-        likely = with_member_flag(rows, ["signature"], shared, "shared").where("shared").drop("shared")
+        likely = with_member_flag(rows, ["signature"], shared, "shared", filter_bits(shared.count())).where("shared").drop("shared")
         crowded = stored(likely.join(shared, "signature").distinct(), "ngram_join")
 
         # First every node is compared with the leading node of its signatures.
