@@ -35,6 +35,9 @@ def scratch_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+# Whether a query's shuffle files are removed when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Folders that the running block of ``temporary_tables`` will remove.
 _temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
 
@@ -53,12 +56,19 @@ def stored(df: DataFrame, job: str, keep: bool = False) -> DataFrame:
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove at the end what ``stored`` wrote in this block, but for what it was to keep.
 
-    Only folders that this very block wrote are removed.
+    Only folders that this very block wrote are removed.  Within the block, Spark removes
+    the shuffle files of each query once it has ended.  Otherwise they stay until the
+    driver collects its garbage, and a job of many short steps piles them up.
     """
-    token = _temporary.set([])
+    token, before = _temporary.set([]), spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
         for folder in _temporary.get():
             path = spark._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
