@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import glob
 import random
+import time
 
 import pytest
 
 import corpus_pipeline
 from tillroll.llm import ngram_join
+from tillroll.llm.corpus import SHUFFLE_CLEANUP
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row string"
 
@@ -88,3 +91,22 @@ def test_only_texts_with_a_possible_partner_get_signatures(spark, bases, monkeyp
     found = {r.doc_id: r.component_id for r in ngram_join.similar_groups(documents(spark, rows)).collect()}
     assert found == {i: min(i, 200) for i in range(202)}
     assert 2 <= made[0] < 20
+
+
+def test_finished_steps_leave_no_shuffle_files(spark, bases):
+    """They used to pile up until the driver collected its garbage."""
+    manager = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {f for folder in manager.localDirs() for f in glob.glob(f"{folder}/*/shuffle_*")}
+
+    setting = spark.conf.get(SHUFFLE_CLEANUP)
+    before = shuffle_files()
+    ngram_join.similar_groups(documents(spark, [(1, bases[0]), (2, near(bases[0], "one")), (3, bases[1])]))
+    for _ in range(50):  # Spark removes them in the background
+        left = shuffle_files() - before
+        if not left:
+            break
+        time.sleep(0.1)
+    assert not left
+    assert spark.conf.get(SHUFFLE_CLEANUP) == setting
