@@ -19,14 +19,29 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int, count: int) -> np.ndarray:
-    factors = np.full(count, base, dtype=np.uint64)
-    factors[0] = 1
-    return np.multiply.accumulate(factors)
+class Powers:
+    """The powers of a base, made where they are first needed.
+
+    They are left behind when a function that uses them is sent to the executors.
+    Otherwise every such function takes 16 MB of the driver's memory.
+    """
+
+    def __init__(self, base: int):
+        self.base, self.made = base, np.ones(1, dtype=np.uint64)
+
+    def first(self, count: int) -> np.ndarray:
+        if len(self.made) < count:
+            factors = np.full(2 * count, self.base, dtype=np.uint64)
+            factors[0] = 1
+            self.made = np.multiply.accumulate(factors)
+        return self.made[:count]
+
+    def __reduce__(self) -> tuple[type, tuple[int]]:
+        return Powers, (self.base,)
 
 
-_UP = _powers(BASE, CHUNK + 1)
-_DOWN = _powers(pow(BASE, -1, 2**64), CHUNK + 1)
+_UP = Powers(BASE)
+_DOWN = Powers(pow(BASE, -1, 2**64))
 
 
 def lowered(text: str | None) -> np.ndarray:
@@ -55,13 +70,13 @@ def word_hashes(data: np.ndarray, bounds: tuple[np.ndarray, np.ndarray] | None =
             value = np.uint64(0)
             for part in range(int(at), int(ends[first]), CHUNK):
                 piece = data[part : min(part + CHUNK, int(ends[first]))].astype(np.uint64) + np.uint64(1)
-                value = mix(value + (piece * _UP[: len(piece)]).sum(keepdims=True))[0]
+                value = mix(value + (piece * _UP.first(len(piece))).sum(keepdims=True))[0]
             out[first] = value
         else:
             sums = np.zeros(size + 1, dtype=np.uint64)
-            np.cumsum((data[at : at + size].astype(np.uint64) + np.uint64(1)) * _UP[:size], out=sums[1:])
+            np.cumsum((data[at : at + size].astype(np.uint64) + np.uint64(1)) * _UP.first(size), out=sums[1:])
             s, e = starts[first:last] - at, ends[first:last] - at
-            out[first:last] = mix((sums[e] - sums[s]) * _DOWN[s])
+            out[first:last] = mix((sums[e] - sums[s]) * _DOWN.first(size)[s])
         first = last
     return out
 
