@@ -141,6 +141,12 @@ def test_fingerprints(spark, odd, empty):
     assert fingerprints.fingerprint(empty).count() == 0
 
 
+def test_fingerprints_start_no_python_workers(spark, odd):
+    plan = fingerprints.fingerprint(documents(spark, odd).repartition("doc_id"))._jdf.queryExecution().optimizedPlan()
+    assert "Aggregate" in plan.toString()
+    assert not any(name in plan.toString() for name in ("EvalPython", "MapInPandas", "MapInArrow", "text_fingerprint"))
+
+
 def test_likeness_follows_weighted_jaccard(spark):
     rng = random.Random(1)
     pairs, similarity = [], []

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-from tillroll.llm.words import STEP, mix, word_bounds, word_hashes
 
 # Samples in a fingerprint.  The share of equal samples in two fingerprints estimates
 # the generalised Jaccard similarity of their texts with a standard error of at most
@@ -18,100 +13,117 @@ from tillroll.llm.words import STEP, mix, word_bounds, word_hashes
 SAMPLES = 128
 # Hexadecimal digits per sample; unlike samples agree once in 16**DIGITS.
 DIGITS = 6
-# Bytes of text whose words are drawn together; a longer text is taken alone.
-SLICE = 8 * 2**20
+# Values are drawn up to a limit that a sample's least value exceeds about once in
+# exp(CERTAINTY) samples.  The text's first word in order has no limit and stands in there.
+CERTAINTY = 12
+# No array is long enough for a word's count to be halved more often.
+DOUBLINGS = 30
 
-# Words drawn at a time, so that the arrays stay in the processor's cache.
-BLOCK = 2**14
 
+def weighted_words(docs: DataFrame, keys: list[str], text: str) -> DataFrame:
+    """(keys, _word, _weight, _limit): each text's distinct words, as hashes.
 
-def _uniform(bits: np.ndarray, shift: int, width: int) -> np.ndarray:
-    """Numbers between 0 and 1, both excluded, from ``width`` of the bits."""
-    part = (bits >> np.uint64(shift)) & np.uint64(2**width - 1)
-    return (part.astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-width)
+    A word weighs 1 plus the number of times its count in the text can be halved.  A
+    text's words are sorted, so that looking ahead tells how often one occurs.  Values
+    above ``_limit`` need not be drawn: in each sample another word has a lesser one.
+    The first word has no limit, so that no sample stays empty.
+    """
+    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), "[ \t-\r]+"), "")
+    listed = docs.select(*keys, F.sort_array(words).alias("_words"))
+    distinct = F.greatest(F.size(F.array_distinct("_words")), F.lit(1))
+    limited = listed.select("*", (F.lit(CERTAINTY) / distinct).alias("_few"))
+
+    def same(ahead: int) -> Column:
+        return F.get("_words", F.col("_at") + F.lit(ahead)).eqNullSafe(F.col("_word"))
+
+    weight = F.when(~same(1), 1.0)
+    for halved in range(2, DOUBLINGS + 1):
+        weight = weight.when(~same(2**halved - 1), float(halved))
+    return (
+        limited.select("*", F.posexplode_outer("_words").alias("_at", "_word"))
+        .where(F.col("_word").isNotNull() & ~same(-1))
+        .select(
+            *keys,
+            F.xxhash64("_word").alias("_word"),
+            weight.otherwise(DOUBLINGS + 1.0).alias("_weight"),
+            F.when(F.col("_at") == 0, float("inf")).otherwise(F.col("_few")).alias("_limit"),
+        )
+    )
 
 
-def drawn(words: np.ndarray, log_weights: np.ndarray, number: int) -> np.ndarray:
-    """Each weighted word's value in one sample; a text's least value is its sample.
+def _uniform(bits: Column, shift: int) -> Column:
+    """A number between 0 and 1, both excluded, from 31 of the bits."""
+    return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(2**31 - 1)).cast("double") + 0.5) * 2.0**-31
 
-    ``r`` and ``c`` are gamma variates of shape 2 and ``b`` is uniform, all fixed by the
-    word and the sample's number.  The weight is rounded down to a step of a grid that
-    ``r`` and ``b`` lay over its logarithm, so two texts that weigh a word a little
-    differently mostly see the same step.  They then draw the same word and step with a
-    probability equal to their generalised Jaccard similarity.  The value depends on
-    nothing else, so it names the two.
-    """
-    seed = mix(words + (number + 1) * int(STEP) % 2**64)
-    more = mix(seed + np.uint64(1))
-    r = -np.log(_uniform(seed, 41, 23) * _uniform(seed, 18, 23))
-    c = -np.log(_uniform(more, 41, 23) * _uniform(more, 18, 23))
-    b = _uniform(seed, 0, 18)
-    step = np.floor(log_weights / r + b)
-    return c * np.exp(r * (b - step - 1))
 
+def drawn(words: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, _sample, _value): the words' values that can be the least of a sample.
 
-def samples_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the texts that have a word, and a row of samples for each of them.
+    A word's value in a sample is ``c * exp(r * (b - step - 1))``, where ``r`` and ``c``
+    are gamma variates of shape 2 and ``b`` is uniform, all fixed by the word and the
+    sample.  ``step`` is the logarithm of the weight, rounded down on a grid that ``r``
+    and ``b`` lay over it, so two texts that weigh a word a little differently mostly
+    see the same step.  They then draw the same word and step with a probability equal
+    to their generalised Jaccard similarity.  The value names the two.
 
-    A word weighs 1 plus the number of times its count in the text can be halved.
+    Most values are too large to matter, so they are drawn in rising order.  At weight
+    1 a value is exponential; its ``SAMPLES`` draws come from as many equal parts of
+    that distribution, the least part first, and go to the samples in an order of the
+    word's own.  Given this ``base``, ``c`` exceeds it by an exponential variate, and so
+    does ``r`` exceed ``log(c / base)``; ``rest``, which is ``b * r``, is that excess.  A
+    greater weight lowers the value, at most to ``base * exp(-rest) / weight``.
     """
-    data = np.frombuffer(b"\n".join(texts), dtype=np.uint8)
-    bounds = word_bounds(data)
-    ends = np.cumsum([len(t) + 1 for t in texts])
-    vocabulary, word = np.unique(word_hashes(data, bounds), return_inverse=True)
-    if not len(vocabulary):
-        return np.empty(0, dtype=np.int64), np.empty((0, SAMPLES), dtype=np.uint64)
-    held, counts = np.unique(np.searchsorted(ends, bounds[0], "right") * len(vocabulary) + word, return_counts=True)
-    text, word = np.divmod(held, len(vocabulary))
-    # Words with equal weights are drawn once for all texts of the slice.
-    terms, term = np.unique(word * 64 + np.frexp(counts)[1], return_inverse=True)
-    words, log_weights = vocabulary[terms // 64], np.log(terms % 64).astype(np.float32)
-    starts = np.flatnonzero(np.diff(text, prepend=-1))
-    values, held = np.empty(len(terms), dtype=np.float32), np.empty(len(term), dtype=np.float32)
-    found = np.empty((len(starts), SAMPLES), dtype=np.uint64)
-    for number in range(SAMPLES):
-        for at in range(0, len(terms), BLOCK):
-            values[at : at + BLOCK] = drawn(words[at : at + BLOCK], log_weights[at : at + BLOCK], number)
-        least = np.minimum.reduceat(np.take(values, term, out=held, mode="clip"), starts)
-        found[:, number] = mix(least.view(np.uint32)) & np.uint64(16**DIGITS - 1)
-    return text[starts], found
-
-
-def _slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    first, size = 0, 0
-    for i, text in enumerate(texts):
-        if i > first and size + len(text) > SLICE:
-            yield first, i
-            first, size = i, 0
-        size += len(text)
-    if texts:
-        yield first, len(texts)
-
-
-@F.pandas_udf(StringType())
-def text_fingerprint(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """The fingerprint of each text: ``SAMPLES * DIGITS`` hexadecimal digits.
-
-    Null for null, empty and blank texts.  Words are what blanks separate, in their own
-    case.  Equal texts have equal fingerprints.
+    order, weight, limit = F.col("_order"), F.col("_weight"), F.col("_limit")
+    bits = F.xxhash64("_order", "_word")
+    part, lowest = (order.cast("double") + _uniform(bits, 0)) * (1 / SAMPLES), _uniform(bits, 32)
+    count = F.when(weight == 1, F.ceil(F.least(limit, F.lit(1.0)) * SAMPLES).cast("int")).otherwise(SAMPLES)
+    stride = F.shiftrightunsigned("_word", 20).bitwiseOR(F.lit(1)).bitwiseAND(F.lit(SAMPLES - 1))
+    sample = (F.col("_word").bitwiseAND(F.lit(SAMPLES - 1)) + stride * order).bitwiseAND(F.lit(SAMPLES - 1))
+    base, c = F.col("_base"), F.col("_c")
+    step = F.floor(F.log(weight / lowest) / F.log(c / (base * lowest)))
+    return (
+        words.select("*", F.explode(F.sequence(F.lit(0), count - 1)).alias("_order"))
+        .where(F.when(weight == 1, part <= limit).otherwise(part * lowest <= limit * weight))
+        .withColumn("_base", -F.log(1 - part))
+        .withColumn("_c", F.when(weight > 1, base - F.log(_uniform(F.xxhash64("_word", "_order"), 0))))
+        .select(
+            *keys,
+            sample.alias("_sample"),
+            # The step is 0 unless the weight reaches c / base.
+            F.when((weight == 1) | (weight * base < c), base)
+            .otherwise(base * F.pow(base * lowest / c, step.cast("double")))
+            .alias("_value"),
+        )
+    )
+
+
+def distinct_fingerprints(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
+    """(keys, fingerprint) for each value of ``keys`` whose text has a word.
+
+    Rows with equal keys must have equal texts.  If ``docs`` is dealt by some of the keys,
+    nothing is shuffled.
     """
-    for batch in batches:
-        texts = [(t or "").encode("utf-8", "surrogatepass") for t in batch]
-        prints = np.full(len(texts), None, dtype=object)
-        for first, last in _slices(texts):
-            for text, row in zip(*samples_of(texts[first:last])):
-                names = row.astype(">u8").view(np.uint8).reshape(SAMPLES, 8)[:, 8 - DIGITS // 2 :]
-                prints[first + text] = names.tobytes().hex()
-        yield pd.Series(prints, dtype=object)
+    least = drawn(weighted_words(docs, keys, text), keys).groupBy(*keys, "_sample").agg(F.min("_value").alias("_value"))
+    # A leading 1 keeps the zeros of the digits behind it.
+    name = F.xxhash64("_value").bitwiseAND(F.lit(16**DIGITS - 1)) + (F.col("_sample") + 16**2) * F.lit(16**DIGITS)
+    digits = F.transform("_names", lambda n: F.substring(F.hex(n), -DIGITS, DIGITS))
+    return (
+        least.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(name)).alias("_names"))
+        .select(*keys, F.translate(F.array_join(digits, ""), "ABCDEF", "abcdef").alias("fingerprint"))
+    )
 
 
 def fingerprint(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, fingerprint) for each row whose text has a word.
 
-    Null, empty and blank texts have no row: join their keys with a left join, and
+    A fingerprint is a string of ``SAMPLES * DIGITS`` hexadecimal digits.  Words are what
+    blanks separate, in their own case.  Equal texts have equal fingerprints.  Null,
+    empty and blank texts have no row: join their keys with a left join, and
     ``likeness`` takes the null.  Rows that share a key, null too, keep a row each.
     """
-    return docs.select(key, text_fingerprint(text).alias("fingerprint")).where("fingerprint is not null")
+    rows = docs.select(key, F.col(text).alias("_text"), F.monotonically_increasing_id().alias("_row"))
+    return distinct_fingerprints(rows, [key, "_row"], "_text").drop("_row")
 
 
 def likeness(one: Column, other: Column) -> Column:
